@@ -99,6 +99,12 @@ r AS (SELECT source, (h >> 50)::INTEGER AS bucket, h & 1125899906842623 AS w FRO
 SELECT source, bucket, max(CASE WHEN w = 0 THEN 51 ELSE 51 - length(bin(w)) END)::INTEGER AS rank,
        1024 AS m, 42 AS seed
 FROM r GROUP BY source, bucket"""
+SOURCE_DISTINCT_ESTIMATES_SQL = f"""
+WITH g AS (SELECT source, count(*) AS present, sum(pow(2.0, -rank)) AS z FROM ({SOURCE_REGISTERS_SQL}) GROUP BY source),
+e AS (SELECT source, 1024.0 - present AS empty,
+             (0.7213 / (1.0 + 1.079 / 1024.0)) * 1024.0 * 1024.0 / (z + 1024.0 - present) AS raw FROM g)
+SELECT source, CASE WHEN raw <= 2.5 * 1024.0 AND empty > 0 THEN 1024.0 * ln(1024.0 / empty) ELSE raw END
+       AS distinct_est FROM e"""
 
 
 # ---------------------------------------------------------------- frequencies
