@@ -334,17 +334,17 @@ def accuracy_over_seeds(readings: DataFrame, rates=(0.01, 0.1), seeds=range(1, 2
 
     One scan: each row is expanded once per seed (its u under that seed), and
     all (rate, seed) samples are conditional aggregates of that expansion,
-    partially aggregated before a shuffle of at most len(seeds) groups.
+    partially aggregated before a shuffle of at most len(seeds) groups. Every
+    seed group sees every row, so it also carries the exact answers and no
+    join is needed.
     """
     rates = [sampling._check_rate(r) for r in rates]
     seeds = [int(s) for s in seeds]
     x = leading_number("value")
     base = readings.select("reading_id", x.alias("_x"))
-    exact = base.agg(exact_count().alias("n"), est_sum(F.col("_x"), None).alias("s"),
-                     est_avg(F.col("_x"), None).alias("a"))
     per_seed = base.select("_x", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"), "reading_id")
     per_seed = per_seed.withColumn("_u", uniform("reading_id", F.col("seed")))
-    aggs = []
+    aggs = [exact_count().alias("n"), F.sum("_x").alias("sx_all"), F.count("_x").alias("cx_all")]
     for i, r in enumerate(rates):
         kept = F.col("_u") < F.lit(r)
         has = kept & F.col("_x").isNotNull()
@@ -352,20 +352,21 @@ def accuracy_over_seeds(readings: DataFrame, rates=(0.01, 0.1), seeds=range(1, 2
                  F.sum(F.when(has, F.col("_x"))).alias(f"s{i}"),
                  F.count(F.when(has, F.lit(1))).alias(f"c{i}")]
     g = per_seed.groupBy("seed").agg(*aggs)
-    rows = g.select("seed", F.explode(F.array(*[
+    rows = g.select("seed", "n", "sx_all", "cx_all", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rate"), F.col(f"k{i}").alias("kept"), F.col(f"s{i}").alias("sx"),
                  F.col(f"c{i}").alias("cx")) for i, r in enumerate(rates)])).alias("_m"))
     rows = rows.select(F.col("_m.rate").alias("rate"), F.col("seed").cast("int").alias("seed"),
-                       F.col("_m.kept").alias("kept"), "_m.sx", "_m.cx")
-    joined = rows.crossJoin(F.broadcast(exact))
+                       F.col("_m.kept").alias("kept"), "_m.sx", "_m.cx", "n", "sx_all", "cx_all")
+    exact_sum = F.coalesce(F.col("sx_all"), F.lit(0.0))
+    exact_avg = F.coalesce(F.try_divide(F.col("sx_all"), F.col("cx_all")), F.lit(0.0))
     count_est = F.col("kept") / F.col("rate")
     sum_est = F.coalesce(F.col("sx"), F.lit(0.0)) / F.col("rate")
     avg_est = F.coalesce(F.try_divide(F.col("sx"), F.col("cx")), F.lit(0.0))
-    return joined.select(
+    return rows.select(
         "rate", "seed", "kept",
         relative_error(count_est, F.col("n").cast("double")).alias("count_err"),
-        relative_error(sum_est, F.col("s")).alias("sum_err"),
-        relative_error(avg_est, F.col("a")).alias("avg_err"))
+        relative_error(sum_est, exact_sum).alias("sum_err"),
+        relative_error(avg_est, exact_avg).alias("avg_err"))
 
 
 def accuracy_over_seeds_job(spark, base_dir):

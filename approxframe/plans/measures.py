@@ -181,8 +181,8 @@ def site_summary(readings: DataFrame) -> DataFrame:
     """Per site: rows, measure total, share of all rows, first and last reading time.
 
     One site holds about a tenth of the rows; partial aggregation combines it
-    map-side. The grand total comes from the aggregated table (one row per
-    site), joined back as a single broadcast row.
+    map-side. The share's denominator is a scalar subquery counting the
+    table's rows, which reads no column, so no join is needed.
     """
     x = leading_number("value")
     per_site = readings.groupBy("site").agg(
@@ -190,11 +190,9 @@ def site_summary(readings: DataFrame) -> DataFrame:
         est_sum(x, None).alias("value_sum"),
         F.min("recorded_at").alias("first_recorded"),
         F.max("recorded_at").alias("last_recorded"))
-    total = per_site.agg(F.sum("row_count").alias("_total"))
-    return (per_site.crossJoin(F.broadcast(total))
-            .select("site", "row_count", "value_sum",
-                    (F.col("row_count") / F.col("_total")).alias("share"),
-                    "first_recorded", "last_recorded"))
+    total = readings.agg(exact_count()).scalar()
+    return per_site.select("site", "row_count", "value_sum", (F.col("row_count") / total).alias("share"),
+                           "first_recorded", "last_recorded")
 
 
 def site_summary_job(spark, base_dir):
