@@ -47,6 +47,17 @@ def uniform(key, seed=42) -> Column:
     return uniform_bits(key, seed) / F.lit(_TWO_52)
 
 
+def fast_uniform(key, seed=42) -> Column:
+    """A cheaper u(key) in [0, 1) from Spark's 64-bit xxHash of (seed, key).
+
+    Several times faster per row than the md5-based :func:`uniform`, and just
+    as independent of partitioning and row order, but tied to Spark's hash:
+    other engines cannot reproduce the same sample.
+    """
+    h = F.xxhash64(F.lit(int(seed)), _col(key))
+    return F.pmod(h, F.lit(1 << U_BITS)) / F.lit(_TWO_52)
+
+
 def uniform_sql(key_sql: str, seed: int = 42) -> str:
     """u(key) as a DuckDB expression, for reference queries."""
     return (f"(('0x' || substr(md5('{int(seed)}:0:' || CAST({key_sql} AS VARCHAR)), 1, 13))::BIGINT"

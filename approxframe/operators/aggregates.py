@@ -19,12 +19,18 @@ from approxframe.functions.estimators import (
 from approxframe.functions.numbers import measure
 
 
-def aggregate(df: DataFrame, aggs: dict[str, Column], by=None) -> DataFrame:
-    """Aggregate ``df`` to the named expressions, grouped by ``by`` when given."""
-    names = list(aggs)
+def aggregate(df: DataFrame, aggs, by=None) -> DataFrame:
+    """Aggregate ``df`` to the named expressions, grouped by ``by`` when given.
+
+    ``aggs`` maps output names to aggregate columns, as a dict or a sequence
+    of (name, column) pairs. Names must be unique: two aggregates never share
+    an output column.
+    """
+    pairs = list(aggs.items()) if isinstance(aggs, dict) else list(aggs)
+    names = [n for n, _ in pairs]
     if len(set(names)) != len(names):
         raise ValueError("output names must be unique")
-    exprs = [c.alias(n) for n, c in aggs.items()]
+    exprs = [c.alias(n) for n, c in pairs]
     if not by:
         return df.agg(*exprs)
     keys = [by] if isinstance(by, str) else list(by)

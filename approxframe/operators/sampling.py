@@ -23,7 +23,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from approxframe.functions.hashing import U_BITS, uniform, uniform_bits
+from approxframe.functions.hashing import U_BITS, fast_uniform, uniform, uniform_bits
 from approxframe.operators.joins import join_small
 from approxframe.session import ensure_checkpoint_dir
 
@@ -59,18 +59,27 @@ def _cols(by) -> list[str]:
 
 # --------------------------------------------------------------------------- Bernoulli
 
-def bernoulli(df: DataFrame, rate: float, key: str | None = None, seed: int = 42) -> DataFrame:
+HASHES = ("md5", "xxhash64")
+
+
+def bernoulli(df: DataFrame, rate: float, key: str | None = None, seed: int = 42,
+              hash: str = "md5") -> DataFrame:
     """Keep each row independently with probability ``rate``; weight 1 / rate.
 
     With ``key`` a row is kept exactly when ``u(key) < rate``: reproducible and
-    independent of partitioning. Without a key Spark's own row sampler is used.
-    A narrow filter: no shuffle.
+    independent of partitioning. ``hash="md5"`` (the default) gives a sample
+    any SQL engine can reproduce; ``hash="xxhash64"`` is several times cheaper
+    per row but only Spark reproduces it. Without a key Spark's own row
+    sampler is used. A narrow filter: no shuffle.
     """
     rate = _check_rate(rate)
+    if hash not in HASHES:
+        raise ValueError(f"hash must be one of {HASHES}, got {hash!r}")
     if key is None:
         kept = df.sample(withReplacement=False, fraction=rate, seed=seed)
     else:
-        kept = df.where(uniform(key, seed) < F.lit(rate))
+        u = uniform(key, seed) if hash == "md5" else fast_uniform(key, seed)
+        kept = df.where(u < F.lit(rate))
     return _with_weight(kept, F.lit(1.0 / rate))
 
 
