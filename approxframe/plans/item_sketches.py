@@ -237,8 +237,9 @@ def upsert_daily_sketches(spark: SparkSession, hits: DataFrame, store_dir: str)
     daily_bloom = sketches.bloom_build(day_hits, "item", by="day", m=BLOOM_M, k=BLOOM_K, seed=SEED)
     ledger = day_hits.groupBy("day").agg(F.count(F.lit(1)).alias("hits"),
                                          F.current_timestamp().alias("merged_at"))
+    # A day's sketch has a fixed upper size (cells, words), so each day is written by one task.
     for df, name in ((daily_cms, "cms_daily"), (daily_bloom, "bloom_daily"), (ledger, "merged_days")):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{base}/{name}"))
     stored_cms = spark.read.parquet(f"{base}/cms_daily").drop("day")
     stored_bloom = spark.read.parquet(f"{base}/bloom_daily").drop("day")
