@@ -9,6 +9,8 @@ partitioning or row order (unlike ``rand``/``DataFrame.sample``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,38 @@ def seeded_hash(key, seed=42, index=0, hex_digits: int = 15) -> Column:
     return F.conv(F.substring(F.md5(text), 1, hex_digits), 16, 10).cast("bigint")
 
 
+def uniform_hex(key, seed=42) -> Column:
+    """The 13 hex digits behind :func:`uniform`, as text.
+
+    md5 gives fixed-width lower-case hex, so comparing these texts orders
+    them exactly as their numbers; :func:`below` uses that to test u < p
+    without converting the digits to a number.
+    """
+    if isinstance(seed, Column):
+        text = F.concat(seed.cast("string"), F.lit(":0:"), _col(key).cast("string"))
+    else:
+        text = F.concat(F.lit(f"{int(seed)}:0:"), _col(key).cast("string"))
+    return F.substring(F.md5(text), 1, 13)
+
+
+def below(digits: Column, rate: float) -> Column:
+    """u < rate for the text of :func:`uniform_hex`: the same rows as ``uniform(...) < rate``.
+
+    u = H / 2^52 with H < 2^52 an integer, so u < p exactly when H < ceil(p * 2^52),
+    and that threshold written as 13 hex digits compares as text. A null key gives
+    null, so it is never selected.
+    """
+    threshold = math.ceil(float(rate) * (1 << U_BITS))
+    if threshold >= 1 << U_BITS:
+        return F.when(digits.isNotNull(), F.lit(True))
+    return digits < F.lit(format(max(threshold, 0), "013x"))
+
+
+def in_sample(key, rate: float, seed=42) -> Column:
+    """True when the row of ``key`` is in the keyed Bernoulli sample at ``rate``: u(key) < rate."""
+    return below(uniform_hex(key, seed), rate)
+
+
 def uniform_bits(key, seed=42) -> Column:
     """The 52-bit integer behind :func:`uniform`; orders rows exactly like ``u``."""
     return seeded_hash(key, seed, 0, 13)

@@ -23,7 +23,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from approxframe.functions.hashing import U_BITS, fast_uniform, uniform, uniform_bits
+from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_bits
 from approxframe.operators.joins import join_small
 from approxframe.session import ensure_checkpoint_dir
 
@@ -78,8 +78,8 @@ def bernoulli(df: DataFrame, rate: float, key: str | None = None, seed: int = 42
     if key is None:
         kept = df.sample(withReplacement=False, fraction=rate, seed=seed)
     else:
-        u = uniform(key, seed) if hash == "md5" else fast_uniform(key, seed)
-        kept = df.where(u < F.lit(rate))
+        keep = in_sample(key, rate, seed) if hash == "md5" else fast_uniform(key, seed) < F.lit(rate)
+        kept = df.where(keep)
     return _with_weight(kept, F.lit(1.0 / rate))
 
 

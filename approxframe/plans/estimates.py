@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from approxframe.functions.estimators import (
     WEIGHT, est_avg, est_count, est_max, est_min, est_sum, exact_count, relative_error,
 )
-from approxframe.functions.hashing import uniform, uniform_sql
+from approxframe.functions.hashing import below, uniform_hex, uniform_sql
 from approxframe.functions.numbers import leading_number, number_sql
 from approxframe.operators import sampling
 from approxframe.operators.aggregates import aggregate, measure_summary, with_approximate_flag
@@ -157,11 +157,10 @@ def _estimates(tag: str) -> dict[str, Column]:
 def exact_beside_estimate(readings: DataFrame, rate: float = 0.2) -> DataFrame:
     """Per category: exact count, sum and mean beside 20%-sample estimates and relative errors."""
     x = leading_number("value")
-    u = uniform("reading_id", SEED)
-    df = readings.select("category", x.alias("_x"), u.alias("_u"))
+    df = readings.select("category", x.alias("_x"), uniform_hex("reading_id", SEED).alias("_h"))
     xs = F.col("_x")
     aggs = {"count_exact": exact_count(), "sum_exact": est_sum(xs, None), "avg_exact": est_avg(xs, None)}
-    aggs.update(_exact_and_sampled_aggs(xs, F.col("_u") < F.lit(rate), 1.0 / rate, "s"))
+    aggs.update(_exact_and_sampled_aggs(xs, below(F.col("_h"), rate), 1.0 / rate, "s"))
     g = aggregate(df, aggs, by="category")
     est = _estimates("s")
     return g.select(
@@ -214,12 +213,11 @@ def benchmark_workload(readings: DataFrame, global_rate: float = 0.1, grouped_ra
     for the exact and both sampled variants, then a tiny roll-up for q1-q4.
     """
     x = leading_number("value")
-    u = uniform("reading_id", SEED)
-    df = readings.select("category", x.alias("_x"), u.alias("_u"))
+    df = readings.select("category", x.alias("_x"), uniform_hex("reading_id", SEED).alias("_h"))
     xs = F.col("_x")
     aggs = {"_n": exact_count(), "_sx": F.sum(xs), "_nx": F.count(xs), "_mn": F.min(xs), "_mx": F.max(xs)}
-    aggs.update(_exact_and_sampled_aggs(xs, F.col("_u") < F.lit(global_rate), 1.0 / global_rate, "g"))
-    aggs.update(_exact_and_sampled_aggs(xs, F.col("_u") < F.lit(grouped_rate), 1.0 / grouped_rate, "c"))
+    aggs.update(_exact_and_sampled_aggs(xs, below(F.col("_h"), global_rate), 1.0 / global_rate, "g"))
+    aggs.update(_exact_and_sampled_aggs(xs, below(F.col("_h"), grouped_rate), 1.0 / grouped_rate, "c"))
     per_cat = aggregate(df, aggs, by="category")
 
     # q5: per category
@@ -343,10 +341,10 @@ def accuracy_over_seeds(readings: DataFrame, rates=(0.01, 0.1), seeds=range(1, 2
     x = leading_number("value")
     base = readings.select("reading_id", x.alias("_x"))
     per_seed = base.select("_x", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"), "reading_id")
-    per_seed = per_seed.withColumn("_u", uniform("reading_id", F.col("seed")))
+    per_seed = per_seed.withColumn("_h", uniform_hex("reading_id", F.col("seed")))
     aggs = [exact_count().alias("n"), F.sum("_x").alias("sx_all"), F.count("_x").alias("cx_all")]
     for i, r in enumerate(rates):
-        kept = F.col("_u") < F.lit(r)
+        kept = below(F.col("_h"), r)
         has = kept & F.col("_x").isNotNull()
         aggs += [F.count(F.when(kept, F.lit(1))).alias(f"k{i}"),
                  F.sum(F.when(has, F.col("_x"))).alias(f"s{i}"),

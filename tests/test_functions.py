@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from approxframe.functions.estimators import est_avg, est_count, est_max, est_min, est_sum, relative_error
-from approxframe.functions.hashing import seeded_hash, uniform
+from approxframe.functions.hashing import below, seeded_hash, uniform, uniform_hex
 from approxframe.functions.numbers import has_trailing_text, leading_number, number_class
 
 NUMBER_CASES = [
@@ -66,3 +66,12 @@ def test_estimators_weighted_and_empty(spark):
     e = spark.createDataFrame([(11.0, 10.0), (1.0, 0.0)], "e double, x double").select(
         relative_error(F.col("e"), F.col("x")).alias("r")).collect()
     assert e[0].r == pytest.approx(0.1) and e[1].r is None
+
+
+@pytest.mark.parametrize("rate", [1e-9, 0.01, 0.1, 0.25, 0.5, 0.7, 0.999999, 1.0])
+def test_hex_threshold_selects_exactly_u_below_rate(spark, rate):
+    df = spark.range(-50, 5000).withColumnRenamed("id", "k").unionByName(
+        spark.createDataFrame([(None,)], "k long"))
+    picked = df.select("k", below(uniform_hex("k"), rate).alias("a"), (uniform("k") < rate).alias("b"))
+    assert picked.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    assert picked.where("k is null").first().a in (None, False)
