@@ -390,3 +390,70 @@ ORDER_PRIORITY_ESTIMATES_SQL = f"""
 SELECT o_orderpriority, sum(5.0) AS order_count_est, coalesce(sum(o_totalprice * 5.0), 0.0) AS price_sum_est,
        coalesce(avg(o_totalprice), 0.0) AS price_avg_est
 FROM orders WHERE {uniform_sql('o_orderkey')} < 0.2 GROUP BY o_orderpriority"""
+
+
+# ---------------------------------------------------------------- Bernoulli against stratified
+
+def stratified_against_bernoulli(readings: DataFrame, rate: float = 0.1) -> DataFrame:
+    """Per category: relative errors of count, sum and mean estimated from a Bernoulli
+    sample and from a stratified sample of the same rate, side by side.
+
+    A Bernoulli sample misses or badly estimates small categories; a
+    stratified one keeps ceil(rate * N_h) rows of every category. The exact
+    answers and the Bernoulli estimates come from one scan with conditional
+    aggregates; the stratified estimates are a second, grouped aggregate. The
+    two results hold one row per category and are joined null-safely on it.
+    """
+    x = leading_number("value")
+    df = readings.select("category", x.alias("_x"), uniform_hex("reading_id", SEED).alias("_h"))
+    xs = F.col("_x")
+    aggs = {"rows": exact_count(), "sum_exact": est_sum(xs, None), "avg_exact": est_avg(xs, None)}
+    aggs.update(_exact_and_sampled_aggs(xs, below(F.col("_h"), rate), 1.0 / rate, "b"))
+    bern = aggregate(df, aggs, by="category")
+    b = _estimates("b")
+    bern = bern.select("category", "rows", "sum_exact", "avg_exact", F.col("_n_b").alias("bernoulli_kept"),
+                       b["count"].alias("_bc"), b["sum"].alias("_bs"), b["avg"].alias("_ba"))
+    strat = sampling.stratified(readings.select("reading_id", "category", "value"), "category",
+                                key="reading_id", rate=rate, seed=SEED)
+    strat = aggregate(strat, {"stratified_kept": exact_count(), "_sc": est_count(WEIGHT),
+                              "_ss": est_sum(x, WEIGHT), "_sa": est_avg(x, WEIGHT)}, by="category")
+    joined = bern.join(strat.withColumnRenamed("category", "_cat"),
+                       bern["category"].eqNullSafe(F.col("_cat")), "left")
+    rows = F.col("rows").cast("double")
+    return joined.select(
+        "category", "rows", "bernoulli_kept", "stratified_kept",
+        relative_error(F.col("_bc"), rows).alias("bernoulli_count_err"),
+        relative_error(F.col("_sc"), rows).alias("stratified_count_err"),
+        relative_error(F.col("_bs"), F.col("sum_exact")).alias("bernoulli_sum_err"),
+        relative_error(F.col("_ss"), F.col("sum_exact")).alias("stratified_sum_err"),
+        relative_error(F.col("_ba"), F.col("avg_exact")).alias("bernoulli_avg_err"),
+        relative_error(F.col("_sa"), F.col("avg_exact")).alias("stratified_avg_err"))
+
+
+def stratified_against_bernoulli_job(spark, base_dir):
+    return stratified_against_bernoulli(_readings(spark, base_dir))
+
+
+STRATIFIED_AGAINST_BERNOULLI_SQL = f"""
+WITH r AS (SELECT category, {_V} AS x, {uniform_sql('reading_id')} < 0.1 AS s,
+                  row_number() OVER (PARTITION BY category ORDER BY {uniform_sql('reading_id')}, reading_id) AS rn,
+                  count(*) OVER (PARTITION BY category) AS n FROM readings),
+g AS (
+  SELECT category, count(*) AS rows, coalesce(sum(x), 0.0) AS sum_exact, coalesce(avg(x), 0.0) AS avg_exact,
+         count(*) FILTER (WHERE s) AS bernoulli_kept,
+         CASE WHEN count(*) FILTER (WHERE s) > 0 THEN sum(10.0) FILTER (WHERE s) END AS bc,
+         CASE WHEN count(*) FILTER (WHERE s) > 0 THEN coalesce(sum(x * 10.0) FILTER (WHERE s), 0.0) END AS bs,
+         CASE WHEN count(*) FILTER (WHERE s) > 0 THEN coalesce(avg(x) FILTER (WHERE s), 0.0) END AS ba,
+         count(*) FILTER (WHERE rn <= ceil(n * 0.1::DECIMAL(20,1))) AS stratified_kept,
+         sum(n::DOUBLE / ceil(n * 0.1::DECIMAL(20,1))) FILTER (WHERE rn <= ceil(n * 0.1::DECIMAL(20,1))) AS sc,
+         coalesce(sum(x * n::DOUBLE / ceil(n * 0.1::DECIMAL(20,1)))
+                  FILTER (WHERE rn <= ceil(n * 0.1::DECIMAL(20,1))), 0.0) AS ss,
+         coalesce(avg(x) FILTER (WHERE rn <= ceil(n * 0.1::DECIMAL(20,1))), 0.0) AS sa
+  FROM r GROUP BY category)
+SELECT category, rows, bernoulli_kept, stratified_kept,
+       abs(bc - rows) / rows AS bernoulli_count_err, abs(sc - rows) / rows AS stratified_count_err,
+       CASE WHEN sum_exact <> 0 THEN abs(bs - sum_exact) / abs(sum_exact) END AS bernoulli_sum_err,
+       CASE WHEN sum_exact <> 0 THEN abs(ss - sum_exact) / abs(sum_exact) END AS stratified_sum_err,
+       CASE WHEN avg_exact <> 0 THEN abs(ba - avg_exact) / abs(avg_exact) END AS bernoulli_avg_err,
+       CASE WHEN avg_exact <> 0 THEN abs(sa - avg_exact) / abs(avg_exact) END AS stratified_avg_err
+FROM g"""

@@ -12,9 +12,12 @@
   and keeps the first ``size`` per stratum with the distributed search of
   :func:`approxframe.operators.sampling.smallest_per_stratum`, so a hot
   stratum in a large batch is never ranked in one task. The sample after
-  batch ``b`` is stored as partition ``batch_id=b`` of a state table; a batch
-  replayed after a failure reads the same earlier version and rewrites its
-  own, so restarts neither lose nor double-count rows.
+  batch ``b`` is stored, tagged with ``batch_id = b``, in slot ``b mod 2`` of
+  a state table: batch ``b`` reads the newest version older than itself
+  (slot ``(b - 1) mod 2``) and overwrites only its own slot. A batch replayed
+  after a failure therefore reads the same earlier version and rewrites its
+  own, so restarts neither lose nor double-count rows, and the state never
+  holds more than two versions.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from approxframe.plans.estimates import sampled_category_estimates
 from approxframe.streaming.runner import BATCH_ID, exists, read_current, replace_table, run_available
 
 SEEN = "seen"
+SLOT = "slot"
 
 
 def group_estimates(spark: SparkSession, readings: DataFrame, store_dir: str, rate: float = 0.2,
@@ -49,7 +53,7 @@ def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame |
     latest = versions.agg(F.max(BATCH_ID)).first()[0]
     if latest is None:
         return None
-    return versions.where(F.col(BATCH_ID) == latest).drop(BATCH_ID)
+    return versions.where(F.col(BATCH_ID) == latest).drop(BATCH_ID, SLOT)
 
 
 def _merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: int, by: str, key: str,
@@ -72,8 +76,9 @@ def _merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_i
     seen = F.broadcast(seen.withColumnRenamed(by, "_stratum"))
     version = kept.join(seen, kept[by].eqNullSafe(F.col("_stratum"))).drop("_stratum")
     (version.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
+     .withColumn(SLOT, F.lit(int(batch_id) % 2))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_ID).parquet(state_path))
+     .partitionBy(SLOT).parquet(state_path))
 
 
 def stratum_samples(spark: SparkSession, readings: DataFrame, store_dir: str, by: str = "category",
