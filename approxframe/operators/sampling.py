@@ -23,15 +23,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_bits
+from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_hex
 from approxframe.operators.joins import join_small
 from approxframe.session import ensure_checkpoint_dir
 
 WEIGHT = "_weight"
 
-# Histogram search: 12 bits of u per level, refined while a cut bucket still
-# holds more than CANDIDATE_ROWS rows.
-_LEVEL_BITS = 12
+# Histogram search: 3 hex digits (12 bits) of u per level, refined while a cut
+# bucket still holds more than CANDIDATE_ROWS rows.
+_LEVEL_DIGITS = 3
+_HEX_DIGITS = U_BITS // 4
 CANDIDATE_ROWS = 2_000_000
 
 
@@ -146,26 +147,30 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
     n_h = min(size, N_h) or ceil(rate * N_h). Returns the kept rows plus ``_size``
     (stratum size) and ``_keep`` (rows kept in the stratum).
 
-    Plan: u's top 12 bits give 4,096 buckets; a partial-aggregated histogram per
-    (stratum, bucket) finds each stratum's cut bucket. Rows below the cut are
-    kept by a narrow filter; only the cut bucket's rows are ranked. While a cut
-    bucket holds more than ``candidate_rows`` rows, the search refines it with
-    the next 12 bits. Exact copies are ranked as one (key, count) entry and
-    replicated at the end, so a hot group of copies never lands in one task.
+    Plan: u is handled as its 13 hex digits (text order is number order, so no
+    digit is converted to a number). The first 3 digits (12 bits) give 4,096
+    buckets; a partial-aggregated histogram per (stratum, bucket) finds each
+    stratum's cut bucket. Rows below the cut are kept by a narrow filter; only
+    the cut bucket's rows are ranked. While a cut bucket holds more than
+    ``candidate_rows`` rows, the search refines it with the next 3 digits.
+    Exact copies are ranked as one (key, count) entry and replicated at the
+    end, so a hot group of copies never lands in one task.
     """
     ensure_checkpoint_dir(df.sparkSession)
     strata = _cols(by)
     cols = df.columns
-    work = df.withColumn("_u", uniform_bits(key, seed)).withColumn("_k", F.col(key))
+    work = df.withColumn("_h", uniform_hex(key, seed)).withColumn("_k", F.col(key))
     if not strata:
         work = work.withColumn("_s", F.lit(0))
         strata_keys = ["_s"]
     else:
         strata_keys = strata
 
-    shift = U_BITS - _LEVEL_BITS
-    # per-stratum state: _N, _n, _need (rows still to take), _lo/_hi prefix window
-    hist = (work.withColumn("_b", F.shiftright("_u", shift))
+    def prefix(digits: int) -> Column:
+        return F.substring("_h", 1, digits)
+
+    digits = _LEVEL_DIGITS
+    hist = (work.withColumn("_b", prefix(digits))
             .groupBy(*strata_keys, "_b").agg(F.count(F.lit(1)).alias("_cnt")))
     sizes_w = Window.partitionBy(*strata_keys)
     hist = hist.withColumn("_size", F.sum("_cnt").over(sizes_w))
@@ -180,28 +185,23 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
     cuts = _find_cut(hist, strata_keys, extra=["_size", "_keep"])
     cuts = cuts.checkpoint(eager=True)
 
-    # Refine cut buckets that are still too large for one task.
-    prefix_shift = shift
-    while prefix_shift > 0 and (cuts.agg(F.max("_in_cut")).first()[0] or 0) > candidate_rows:
-        next_shift = max(0, prefix_shift - _LEVEL_BITS)
-        cand = _attach(work, cuts, strata_keys).where(
-            F.shiftright("_u", prefix_shift) == F.col("_cut"))
-        hist = (cand.withColumn("_b", F.shiftright("_u", next_shift))
+    # Refine every stratum's cut bucket while one is still too large for one task.
+    while digits < _HEX_DIGITS and (cuts.agg(F.max("_in_cut")).first()[0] or 0) > candidate_rows:
+        finer = min(_HEX_DIGITS, digits + _LEVEL_DIGITS)
+        cand = _attach(work, cuts, strata_keys).where(prefix(digits) == F.col("_cut"))
+        hist = (cand.withColumn("_b", prefix(finer))
                 .groupBy(*strata_keys, "_b", "_size", "_keep", "_base").agg(F.count(F.lit(1)).alias("_cnt"))
                 .withColumn("_need", F.col("_keep") - F.col("_base")))
-        refined = _find_cut(hist, strata_keys, extra=["_size", "_keep"], base_col="_base")
-        # strata whose cut was not refined (small enough) keep their previous cut
-        cuts = refined.checkpoint(eager=True)
-        prefix_shift = next_shift
+        cuts = _find_cut(hist, strata_keys, extra=["_size", "_keep"], base_col="_base").checkpoint(eager=True)
+        digits = finer
 
     rows = _attach(work, cuts, strata_keys)
-    prefix = F.shiftright("_u", prefix_shift)
-    below = rows.where(prefix < F.col("_cut")).select(*cols, "_size", "_keep")
-    cand = rows.where(prefix == F.col("_cut"))
-    grouped = cand.groupBy(*strata_keys, "_u", "_k", "_size", "_keep", "_base").agg(
+    below = rows.where(prefix(digits) < F.col("_cut")).select(*cols, "_size", "_keep")
+    cand = rows.where(prefix(digits) == F.col("_cut"))
+    grouped = cand.groupBy(*strata_keys, "_h", "_k", "_size", "_keep", "_base").agg(
         F.count(F.lit(1)).alias("_c"),
         F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_row"))
-    order = Window.partitionBy(*strata_keys).orderBy("_u", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy(*strata_keys).orderBy("_h", "_k").rowsBetween(Window.unboundedPreceding, 0)
     grouped = grouped.withColumn("_cum", F.sum("_c").over(order))
     need = F.col("_keep") - F.col("_base")
     take = F.least(F.col("_c"), F.greatest(need - (F.col("_cum") - F.col("_c")), F.lit(0)))
@@ -217,7 +217,7 @@ def _find_cut(hist: DataFrame, strata_keys: list[str], extra: list[str], base_co
     ``_cut`` is the first bucket whose running count reaches ``_need``; rows in
     earlier buckets are all kept. ``_base`` counts rows already kept before the
     cut, ``_in_cut`` the rows in the cut bucket. A stratum whose need is zero
-    gets a cut below every bucket.
+    gets the empty text as its cut, which no bucket equals or falls below.
     """
     w = Window.partitionBy(*strata_keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     h = hist.withColumn("_run", F.sum("_cnt").over(w))
@@ -229,7 +229,7 @@ def _find_cut(hist: DataFrame, strata_keys: list[str], extra: list[str], base_co
              .agg(F.min(F.struct("_b", "_run", "_cnt")).alias("_m")))
     cuts = first.select(
         *strata_keys, *extra,
-        F.when(F.col("_need") > 0, F.col("_m._b")).otherwise(F.lit(-1).cast("long")).alias("_cut"),
+        F.when(F.col("_need") > 0, F.col("_m._b")).otherwise(F.lit("")).alias("_cut"),
         (F.col("_prior") + F.when(F.col("_need") > 0, F.col("_m._run") - F.col("_m._cnt"))
          .otherwise(F.lit(0))).alias("_base"),
         F.when(F.col("_need") > 0, F.col("_m._cnt")).otherwise(F.lit(0)).alias("_in_cut"))
