@@ -23,6 +23,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _hash_text(key, seed, index) -> Column:
+    """The text '<seed>:<index>:' || key whose md5 gives h_index(key)."""
+    if isinstance(seed, Column) or isinstance(index, Column):
+        s = seed.cast("string") if isinstance(seed, Column) else F.lit(str(int(seed)))
+        i = index.cast("string") if isinstance(index, Column) else F.lit(str(int(index)))
+        return F.concat(s, F.lit(":"), i, F.lit(":"), _col(key).cast("string"))
+    return F.concat(F.lit(f"{int(seed)}:{int(index)}:"), _col(key).cast("string"))
+
+
 def seeded_hash(key, seed=42, index=0, hex_digits: int = 15) -> Column:
     """First ``hex_digits`` hex digits of md5('<seed>:<index>:' || key) as a bigint.
 
@@ -30,13 +39,24 @@ def seeded_hash(key, seed=42, index=0, hex_digits: int = 15) -> Column:
     """
     if not 1 <= hex_digits <= 15:
         raise ValueError("hex_digits must be in 1..15 to fit a signed 64-bit integer")
-    if isinstance(seed, Column) or isinstance(index, Column):
-        s = seed.cast("string") if isinstance(seed, Column) else F.lit(str(int(seed)))
-        i = index.cast("string") if isinstance(index, Column) else F.lit(str(int(index)))
-        text = F.concat(s, F.lit(":"), i, F.lit(":"), _col(key).cast("string"))
-    else:
-        text = F.concat(F.lit(f"{int(seed)}:{int(index)}:"), _col(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, hex_digits), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(_hash_text(key, seed, index)), 1, hex_digits), 16, 10).cast("bigint")
+
+
+def seeded_hash_mod(key, modulus: int, seed=42, index=0) -> Column:
+    """h_index(key) mod ``modulus``, in [0, modulus).
+
+    For a power-of-two modulus only the trailing hex digits of h that hold its
+    low bits are converted (3 digits for 2,048), which is cheaper per row and
+    gives the same value.
+    """
+    m = int(modulus)
+    if m < 1:
+        raise ValueError(f"modulus must be positive, got {modulus}")
+    if m & (m - 1) == 0 and m.bit_length() - 1 <= H_BITS:
+        digits = max(1, math.ceil((m.bit_length() - 1) / 4))
+        low = F.substring(F.md5(_hash_text(key, seed, index)), 16 - digits, digits)
+        return F.pmod(F.conv(low, 16, 10).cast("bigint"), F.lit(m))
+    return F.pmod(seeded_hash(key, seed, index), F.lit(m))
 
 
 def uniform_hex(key, seed=42) -> Column:

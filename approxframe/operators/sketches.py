@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from approxframe.functions.hashing import H_BITS, seeded_hash
+from approxframe.functions.hashing import H_BITS, seeded_hash, seeded_hash_mod
 
 
 def _cols(by) -> list[str]:
@@ -108,8 +108,7 @@ def cms_build(df: DataFrame, item: str, weight: str | None = None, by=None, dept
     cells = (df.where(F.col(item).isNotNull())
              .select(*keys, F.col(item).alias("_x"), w.alias("_w"),
                      F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_index"))
-             .withColumn("bucket", F.pmod(seeded_hash(F.col("_x"), seed, F.col("row_index")),
-                                          F.lit(width)).cast("int"))
+             .withColumn("bucket", seeded_hash_mod(F.col("_x"), width, seed, F.col("row_index")).cast("int"))
              .groupBy(*keys, "row_index", "bucket").agg(F.sum("_w").alias("total")))
     return cells.select(*keys, F.col("row_index").cast("int").alias("row_index"), "bucket",
                         F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
@@ -145,8 +144,7 @@ def cms_lookup(items: DataFrame, item: str, sketch: DataFrame, depth: int = 5, w
     cells = sketch.select("row_index", "bucket", "total")
     probes = (items.where(F.col(item).isNotNull()).select(F.col(item).alias("item")).distinct()
               .select("item", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_index"))
-              .withColumn("bucket", F.pmod(seeded_hash(F.col("item"), seed, F.col("row_index")),
-                                           F.lit(width)).cast("int")))
+              .withColumn("bucket", seeded_hash_mod(F.col("item"), width, seed, F.col("row_index")).cast("int")))
     joined = probes.join(F.broadcast(cells), ["row_index", "bucket"], "left")
     return joined.groupBy("item").agg(F.min(F.coalesce(F.col("total"), F.lit(0))).cast("long").alias("freq_est"))
 
@@ -154,7 +152,7 @@ def cms_lookup(items: DataFrame, item: str, sketch: DataFrame, depth: int = 5, w
 # ----------------------------------------------------------------------------- Bloom filter
 
 def _bloom_positions(x: Column, m: int, k: int, seed: int) -> list[Column]:
-    return [F.pmod(seeded_hash(x, seed, i), F.lit(m)) for i in range(k)]
+    return [seeded_hash_mod(x, m, seed, i) for i in range(k)]
 
 
 def bloom_build(df: DataFrame, item: str, by=None, m: int = 10_000, k: int = 3, seed: int = 42) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from approxframe.functions.estimators import est_avg, est_count, est_max, est_min, est_sum, relative_error
-from approxframe.functions.hashing import below, seeded_hash, uniform, uniform_hex
+from approxframe.functions.hashing import below, seeded_hash, seeded_hash_mod, uniform, uniform_hex
 from approxframe.functions.numbers import has_trailing_text, leading_number, number_class
 
 NUMBER_CASES = [
@@ -75,3 +75,11 @@ def test_hex_threshold_selects_exactly_u_below_rate(spark, rate):
     picked = df.select("k", below(uniform_hex("k"), rate).alias("a"), (uniform("k") < rate).alias("b"))
     assert picked.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
     assert picked.where("k is null").first().a in (None, False)
+
+
+@pytest.mark.parametrize("modulus", [1, 2, 16, 2048, 4096, 1 << 20, 10_000, 7])
+def test_hash_mod_equals_full_hash_mod(spark, modulus):
+    df = spark.createDataFrame([(f"item-{i}",) for i in range(500)] + [("",), ("café",)], "x string")
+    picked = df.select(seeded_hash_mod("x", modulus, 42, 3).alias("a"),
+                       F.pmod(seeded_hash("x", 42, 3), F.lit(modulus)).alias("b"))
+    assert picked.where(F.col("a") != F.col("b")).count() == 0
