@@ -69,6 +69,53 @@ def measure_summary(df: DataFrame, value: str, by=None,
     return aggregate(df, aggs, by)
 
 
+AGGREGATE_KINDS = ("COUNT", "SUM", "AVG", "MIN", "MAX")
+
+
+def default_name(kind: str, column: str | None) -> str:
+    """The name an unaliased aggregate gets: kind and column upper-cased, such as ``SUM(VALUE)``."""
+    arg = "*" if column in (None, "*") else column.upper()
+    return f"{kind.upper()}({arg})"
+
+
+def select_aggregates(df: DataFrame, items, by=()) -> DataFrame:
+    """Group keys and aggregates in the requested order, each aggregate named by
+    its alias or else by :func:`default_name`.
+
+    ``items`` holds group-key names (which must be in ``by``) and aggregate
+    specs ``(kind, column)`` or ``(kind, column, alias)``, kind one of COUNT,
+    SUM, AVG, MIN and MAX. COUNT counts rows whatever its column. On a
+    weighted sample COUNT and SUM are scaled by ``_weight``. A plain column
+    that is not a group key is rejected, as are two outputs with one name.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    weighted = is_weighted(df)
+    w = WEIGHT if weighted else None
+    aggs, order = [], []
+    for item in items:
+        if isinstance(item, str):
+            if item not in keys:
+                raise ValueError(f"{item!r} is neither a group key nor an aggregate")
+            order.append(item)
+            continue
+        kind, column, *alias = item
+        kind = kind.upper()
+        if kind not in AGGREGATE_KINDS:
+            raise ValueError(f"unknown aggregate {kind!r}; expected one of {AGGREGATE_KINDS}")
+        name = alias[0] if alias and alias[0] else default_name(kind, column)
+        if kind == "COUNT":
+            expr = est_count(w) if weighted else exact_count()
+        else:
+            x = measure(df, column)
+            expr = {"SUM": lambda: est_sum(x, w), "AVG": lambda: est_avg(x, w),
+                    "MIN": lambda: est_min(x), "MAX": lambda: est_max(x)}[kind]()
+        aggs.append((name, expr))
+        order.append(name)
+    if len(set(order)) != len(order):
+        raise ValueError("output names must be unique")
+    return aggregate(df, aggs, keys or None).select(*[F.col(f"`{n}`") for n in order])
+
+
 def with_approximate_flag(result: DataFrame, approximate: bool) -> DataFrame:
     """Tag a result as approximate (computed from a sample), even at a 100% rate."""
     return result.withColumn("is_approximate", F.lit(bool(approximate)))

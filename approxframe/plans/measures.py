@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from approxframe.functions.estimators import est_avg, est_max, est_min, est_sum, exact_count
 from approxframe.functions.numbers import has_trailing_text, leading_number, number_class, number_sql
-from approxframe.operators.aggregates import aggregate, measure_summary
+from approxframe.operators.aggregates import aggregate, measure_summary, select_aggregates
 from approxframe.sources.tables import read_table
 
 _V = number_sql("value")
@@ -229,3 +229,23 @@ def measure_profile(readings: DataFrame) -> DataFrame:
 
 def measure_profile_job(spark, base_dir):
     return measure_profile(_readings(spark, base_dir))
+
+
+# ---------------------------------------------------------------- output names and order
+
+def category_aliases(readings: DataFrame) -> DataFrame:
+    """SELECT SUM(value) AS total, category, AVG(value), COUNT(*) AS rows, MAX(value) ... GROUP BY category:
+    outputs in the requested order, aliased aggregates by alias, the others by their upper-cased form."""
+    return select_aggregates(readings.select("category", "value"),
+                             [("SUM", "value", "total"), "category", ("AVG", "value"), ("COUNT", "*", "rows"),
+                              ("MAX", "value")], by="category")
+
+
+def category_aliases_job(spark, base_dir):
+    return category_aliases(_readings(spark, base_dir))
+
+
+CATEGORY_ALIASES_SQL = f"""
+SELECT coalesce(sum({_V}), 0.0) AS total, category, coalesce(avg({_V}), 0.0) AS "AVG(VALUE)",
+       count(*) AS rows, coalesce(max({_V}), 0.0) AS "MAX(VALUE)"
+FROM readings GROUP BY category"""

@@ -133,3 +133,17 @@ def test_missing_map_key_reads_as_null(spark):
     got = {r.row_id: (r.category, r.value) for r in map_rows_to_table(df, ["category", "value"], keep=("row_id",))
            .collect()}
     assert got == {1: ("A", "1"), 2: (None, "2"), 3: (None, None), 4: (None, None)}
+
+
+def test_output_names_and_order(five):
+    from approxframe.operators.aggregates import select_aggregates
+    out = select_aggregates(five, [("SUM", "value", "total"), "category", ("AVG", "value"), ("count", "value")],
+                            by="category")
+    assert out.columns == ["total", "category", "AVG(VALUE)", "COUNT(VALUE)"]
+    assert {r.category: r.total for r in out.collect()} == {"A": 250.0, "B": 450.0, "C": 300.0}
+    with pytest.raises(ValueError):
+        select_aggregates(five, ["value", ("SUM", "value")], by="category")
+    with pytest.raises(ValueError):
+        select_aggregates(five, [("SUM", "value", "x"), ("AVG", "value", "x")])
+    with pytest.raises(ValueError):
+        select_aggregates(five, [("MEDIAN", "value")])
