@@ -262,6 +262,30 @@ def benchmark_workload_job(spark, base_dir):
     return benchmark_workload(_readings(spark, base_dir))
 
 
+BENCHMARK_WORKLOAD_SQL = f"""
+WITH r AS (SELECT category, {_V} AS x, {_sampled_sql(0.1)} AS s1, {_sampled_sql(0.2)} AS s2 FROM readings),
+g AS (SELECT count(*) AS n, coalesce(sum(x), 0.0) AS sx, coalesce(avg(x), 0.0) AS ax,
+             coalesce(min(x), 0.0) AS mn, coalesce(max(x), 0.0) AS mx,
+             coalesce(sum(10.0) FILTER (WHERE s1), 0.0) AS ec, coalesce(sum(x * 10.0) FILTER (WHERE s1), 0.0) AS es,
+             coalesce(avg(x) FILTER (WHERE s1), 0.0) AS ea, coalesce(min(x) FILTER (WHERE s1), 0.0) AS emn,
+             coalesce(max(x) FILTER (WHERE s1), 0.0) AS emx FROM r),
+c AS (SELECT category, count(*) AS n, coalesce(sum(x), 0.0) AS sx, coalesce(avg(x), 0.0) AS ax,
+             count(*) FILTER (WHERE s2) AS k, sum(5.0) FILTER (WHERE s2) AS ec,
+             coalesce(sum(x * 5.0) FILTER (WHERE s2), 0.0) AS es, coalesce(avg(x) FILTER (WHERE s2), 0.0) AS ea
+      FROM r GROUP BY category),
+a AS (
+  SELECT 'q1' AS query, '{COUNT_LABEL}' AS measure, NULL::VARCHAR AS category, n::DOUBLE AS exact,
+         ec::DOUBLE AS estimate FROM g
+  UNION ALL SELECT 'q2', '{SUM_LABEL}', NULL, sx, es FROM g
+  UNION ALL SELECT 'q3', '{AVG_LABEL}', NULL, ax, ea FROM g
+  UNION ALL SELECT 'q4', '{MIN_LABEL}', NULL, mn, emn FROM g
+  UNION ALL SELECT 'q4', '{MAX_LABEL}', NULL, mx, emx FROM g
+  UNION ALL SELECT 'q5', '{COUNT_LABEL}', category, n::DOUBLE, CASE WHEN k > 0 THEN ec END FROM c
+  UNION ALL SELECT 'q5', '{SUM_LABEL}', category, sx, CASE WHEN k > 0 THEN es END FROM c
+  UNION ALL SELECT 'q5', '{AVG_LABEL}', category, ax, CASE WHEN k > 0 THEN ea END FROM c)
+SELECT *, CASE WHEN exact <> 0 THEN abs(estimate - exact) / abs(exact) END AS rel_error FROM a"""
+
+
 # ---------------------------------------------------------------- other samplers
 
 def systematic_totals(readings: DataFrame, step: int = 7) -> DataFrame:
@@ -371,6 +395,23 @@ def accuracy_over_seeds_job(spark, base_dir):
     return accuracy_over_seeds(_readings(spark, base_dir))
 
 
+ACCURACY_OVER_SEEDS_SQL = f"""
+WITH b AS (SELECT reading_id, {_V} AS x FROM readings),
+e AS (SELECT count(*) AS n, coalesce(sum(x), 0.0) AS sx, coalesce(avg(x), 0.0) AS ax FROM b),
+u AS (SELECT t.seed::INTEGER AS seed, b.x,
+             ('0x' || substr(md5(t.seed::VARCHAR || ':0:' || b.reading_id::VARCHAR), 1, 13))::BIGINT
+               / 4503599627370496.0 AS u
+      FROM b JOIN range(1, 21) t(seed) ON TRUE),
+g AS (SELECT r.rate, u.seed, count(*) FILTER (WHERE u.u < r.rate) AS kept,
+             sum(u.x) FILTER (WHERE u.u < r.rate) AS sx, avg(u.x) FILTER (WHERE u.u < r.rate) AS ax
+      FROM u JOIN (VALUES (0.01::DOUBLE), (0.1::DOUBLE)) r(rate) ON TRUE GROUP BY r.rate, u.seed)
+SELECT g.rate, g.seed, g.kept,
+       CASE WHEN e.n <> 0 THEN abs(g.kept / g.rate - e.n) / e.n END AS count_err,
+       CASE WHEN e.sx <> 0 THEN abs(coalesce(g.sx, 0.0) / g.rate - e.sx) / abs(e.sx) END AS sum_err,
+       CASE WHEN e.ax <> 0 THEN abs(coalesce(g.ax, 0.0) - e.ax) / abs(e.ax) END AS avg_err
+FROM g JOIN e ON TRUE"""
+
+
 # ---------------------------------------------------------------- orders
 
 def order_priority_estimates(orders: DataFrame, rate: float = 0.2) -> DataFrame:

@@ -120,6 +120,12 @@ SELECT stream_key, (CASE WHEN c <= 0 THEN -1 ELSE floor(ln(c) / ln(1.01)) END)::
        min(event_ts) AS oldest_ts, max(event_ts) AS newest_ts, sum(wt)::BIGINT AS total,
        TIMESTAMPTZ '2026-03-01 00:00:00+00' AS as_of, 3600::BIGINT AS window_seconds, 0.01::DOUBLE AS eps
 FROM c GROUP BY ALL"""
+HOUR_COUNTS_AT_SQL = f"""
+WITH h AS ({HOUR_HISTOGRAM_SQL}),
+q AS (SELECT TIMESTAMPTZ '2026-03-01 00:00:00+00' + j * INTERVAL 15 MINUTE AS query_ts FROM range(5) t(j))
+SELECT stream_key, query_ts,
+       sum(CASE WHEN oldest_ts >= query_ts - INTERVAL 3600 SECOND THEN total ELSE 0 END)::DOUBLE AS count_est
+FROM h JOIN q ON TRUE GROUP BY stream_key, query_ts"""
 LATE_ARRIVALS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM tally_events),
 l AS (SELECT stream_key, (event_ts AT TIME ZONE 'UTC')::DATE AS day, weight,

@@ -66,7 +66,8 @@ def daily_distinct_estimates(spark: SparkSession, hits: DataFrame, store_dir: st
     daily = sketches.hll_registers(hits.select(utc_day("seen_at").alias("day"), "source", "item"), "item",
                                    by=["day", "source"], m=HLL_M, seed=SEED)
     path = f"{store_dir.rstrip('/')}/hll_daily"
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # a day's sketch holds at most sources x m registers, so each day is written by one task
+    (daily.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
     per_day = sketches.hll_estimate(stored, by=["day", "source"])
@@ -107,6 +108,26 @@ SELECT source, CASE WHEN raw <= 2.5 * 1024.0 AND empty > 0 THEN 1024.0 * ln(1024
        AS distinct_est FROM e"""
 
 
+def _estimates_sql(registers: str, keys: str) -> str:
+    return f"""
+WITH g AS (SELECT {keys}, count(*) AS present, sum(pow(2.0, -rank)) AS z FROM ({registers}) GROUP BY {keys}),
+e AS (SELECT {keys}, 1024.0 - present AS empty,
+             (0.7213 / (1.0 + 1.079 / 1024.0)) * 1024.0 * 1024.0 / (z + 1024.0 - present) AS raw FROM g)
+SELECT {keys}, CASE WHEN raw <= 2.5 * 1024.0 AND empty > 0 THEN 1024.0 * ln(1024.0 / empty) ELSE raw END
+       AS distinct_est FROM e"""
+
+
+_DAILY_REGISTERS_SQL = f"""
+WITH h AS (SELECT (seen_at AT TIME ZONE 'UTC')::DATE AS day, source, {_H0} AS h FROM item_hits WHERE item IS NOT NULL),
+r AS (SELECT day, source, (h >> 50)::INTEGER AS bucket, h & 1125899906842623 AS w FROM h)
+SELECT day, source, bucket, max(CASE WHEN w = 0 THEN 51 ELSE 51 - length(bin(w)) END)::INTEGER AS rank
+FROM r GROUP BY day, source, bucket"""
+DAILY_DISTINCT_ESTIMATES_SQL = f"""
+{_estimates_sql(_DAILY_REGISTERS_SQL, "day, source")}
+UNION ALL
+SELECT NULL::DATE AS day, * FROM ({_estimates_sql(SOURCE_REGISTERS_SQL, "source")})"""
+
+
 # ---------------------------------------------------------------- frequencies
 
 def item_frequency_sketch(hits: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from approxframe.functions.estimators import est_avg, est_max, est_min, est_sum, exact_count
-from approxframe.functions.numbers import has_trailing_text, leading_number, number_class, number_sql
+from approxframe.functions.numbers import (
+    NUMBER_PREFIX, SPACE, has_trailing_text, leading_number, number_class, number_sql,
+)
 from approxframe.operators.aggregates import aggregate, measure_summary, select_aggregates
 from approxframe.sources.tables import read_table
 
@@ -231,6 +233,23 @@ def measure_profile_job(spark, base_dir):
     return measure_profile(_readings(spark, base_dir))
 
 
+_PREFIX = f"^({SPACE}*{NUMBER_PREFIX})"
+_BLANK = f"^{SPACE}*$"
+MEASURE_PROFILE_SQL = f"""
+WITH c AS (SELECT category, value, TRY_CAST(regexp_extract(value, '{_PREFIX}', 1) AS DOUBLE) AS x,
+                  regexp_extract(value, '{_PREFIX}', 1) AS m FROM readings),
+k AS (SELECT category,
+             CASE WHEN value IS NULL THEN 'null' WHEN regexp_matches(value, '{_BLANK}') THEN 'empty'
+                  WHEN x IS NULL THEN 'unreadable' WHEN isinf(x) THEN 'out_of_range' ELSE 'readable' END AS cls,
+             length(m) > 0 AND NOT regexp_matches(substr(value, length(m) + 1), '{_BLANK}') AS partial FROM c)
+SELECT category, count(*) AS rows, count(*) FILTER (WHERE cls = 'null') AS null_cells,
+       count(*) FILTER (WHERE cls = 'empty') AS empty_cells, count(*) FILTER (WHERE cls = 'unreadable') AS unreadable,
+       count(*) FILTER (WHERE cls = 'out_of_range') AS out_of_range,
+       count(*) FILTER (WHERE cls = 'readable') AS readable,
+       count(*) FILTER (WHERE cls = 'readable' AND partial) AS partial
+FROM k GROUP BY category"""
+
+
 # ---------------------------------------------------------------- output names and order
 
 def category_aliases(readings: DataFrame) -> DataFrame:
