@@ -277,18 +277,19 @@ def sampling_rate(sample: DataFrame, by=None) -> DataFrame:
     """Realised rate of a weighted sample: kept rows / sum of weights (0.0 when empty).
 
     Returns one row per stratum (``scope = 'stratum'``) when ``by`` is given,
-    plus one overall row (``scope = 'all'``, stratum columns null).
+    plus one overall row (``scope = 'all'``, stratum columns null). The sample
+    is aggregated once per stratum; the overall row rolls up those few rows.
     """
     strata = _cols(by)
-    aggs = [F.count(F.lit(1)).alias("kept"),
-            F.coalesce(F.sum(WEIGHT), F.lit(0.0)).alias("represented")]
-    overall = sample.agg(*aggs).select(
-        F.lit("all").alias("scope"), *[F.lit(None).cast(sample.schema[s].dataType).alias(s) for s in strata],
-        "kept", "represented")
-    out = overall
+    aggs = [F.count(F.lit(1)).alias("kept"), F.coalesce(F.sum(WEIGHT), F.lit(0.0)).alias("represented")]
+    nulls = [F.lit(None).cast(sample.schema[s].dataType).alias(s) for s in strata]
     if strata:
-        per = sample.groupBy(*strata).agg(*aggs).select(F.lit("stratum").alias("scope"), *strata,
-                                                         "kept", "represented")
-        out = per.unionByName(overall)
+        per = sample.groupBy(*strata).agg(*aggs)
+        overall = per.agg(F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
+                          F.coalesce(F.sum("represented"), F.lit(0.0)).alias("represented"))
+        out = (per.select(F.lit("stratum").alias("scope"), *strata, "kept", "represented")
+               .unionByName(overall.select(F.lit("all").alias("scope"), *nulls, "kept", "represented")))
+    else:
+        out = sample.agg(*aggs).select(F.lit("all").alias("scope"), "kept", "represented")
     return out.withColumn("rate", F.coalesce(F.try_divide(F.col("kept").cast("double"), F.col("represented")),
                                              F.lit(0.0)))
