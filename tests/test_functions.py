@@ -9,6 +9,8 @@ from approxframe.functions.estimators import est_avg, est_count, est_max, est_mi
 from approxframe.functions.hashing import below, seeded_hash, seeded_hash_mod, uniform, uniform_hex
 from approxframe.functions.numbers import has_trailing_text, leading_number, number_class
 
+# Cell texts made up for the test, dirty on purpose: padding, unit suffixes, separators, hex,
+# exponents, non-ASCII digits.
 NUMBER_CASES = [
     (" 120", 120.0), ("12abc", 12.0), ("1,000", 1.0), ("0x1F", 0.0), (".5", 0.5), ("1e2", 100.0),
     ("+5", 5.0), ("-3.5e-1", -0.35), ("5.", 5.0), ("\t7\n", 7.0), ("1e-400", 0.0), ("12 kg", 12.0),

@@ -93,6 +93,7 @@ def test_systematic_every_third_of_ten(spark):
 
 
 def test_dirty_cells_are_skipped_per_aggregate(spark):
+    # unreadable cells made up for the test
     df = spark.createDataFrame([("10",), ("12abc",), ("abc",), ("",), (None,)], "value string")
     out = measure_summary(df, "value", outputs=("count", "sum", "avg", "n")).first()
     assert (out.row_count, out.value_sum, out.value_avg, out.value_count) == (5, 22.0, 11.0, 2)
@@ -147,3 +148,15 @@ def test_output_names_and_order(five):
         select_aggregates(five, [("SUM", "value", "x"), ("AVG", "value", "x")])
     with pytest.raises(ValueError):
         select_aggregates(five, [("MEDIAN", "value")])
+
+
+def test_speedup_report_at_full_rate_estimates_exactly(spark, tmp_path):
+    from approxframe.plans.speedup import sampling_speedup
+    rows = [(i, ["A", "B", None][i % 3], str(50 + i % 451) if i % 17 else "n/a") for i in range(1, 3001)]
+    readings = spark.createDataFrame(rows, "reading_id long, category string, value string")
+    report = sampling_speedup(spark, readings, str(tmp_path), rates=(1.0,), runs=1).collect()
+    assert {r.query for r in report} == {"q1", "q2", "q3", "q4", "q5"}
+    assert all(r.estimate == pytest.approx(r.exact) and r.sample_rows == 3000 for r in report)
+    q5 = {(r.measure, r.category): r.exact for r in report if r.query == "q5"}
+    assert q5[("COUNT(*)", None)] == 1000
+    assert q5[("SUM(VALUE)", "A")] == sum(float(v) for i, c, v in rows if c == "A" and v != "n/a")

@@ -81,6 +81,7 @@ def test_distinct_registers_stream_equal_batch(spark, landed_hits, tmp_path):
 def landed_readings(spark, tmp_path_factory):
     rng = random.Random(4)
     rows = []
+    # readings made up for the test, with unreadable values and repeated ids
     for i in range(2500):
         cat = rng.choice(["A", "A", "A", "B", "C", "", None, "a"])
         rid = i if i % 97 else i - 1  # a few exact copies share a reading_id
