@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from approxframe.functions.estimators import est_avg, est_max, est_min, est_sum, exact_count
+from approxframe.functions.estimators import est_avg, est_max, est_min, est_sum, exact_count, relative_error
+from approxframe.functions.hashing import hash_sql
 from approxframe.functions.numbers import (
     NUMBER_PREFIX, SPACE, has_trailing_text, leading_number, number_class, number_sql,
 )
+from approxframe.operators import sketches
 from approxframe.operators.aggregates import aggregate, measure_summary, select_aggregates
 from approxframe.sources.tables import read_table
 
@@ -268,3 +270,43 @@ CATEGORY_ALIASES_SQL = f"""
 SELECT coalesce(sum({_V}), 0.0) AS total, category, coalesce(avg({_V}), 0.0) AS "AVG(VALUE)",
        count(*) AS rows, coalesce(max({_V}), 0.0) AS "MAX(VALUE)"
 FROM readings GROUP BY category"""
+
+
+# ---------------------------------------------------------------- distinct sites
+
+def category_distinct_sites(readings: DataFrame, m: int = 1024, seed: int = 42) -> DataFrame:
+    """Per category with a reporting site: distinct sites counted exactly and
+    estimated from an ``m``-register distinct-count sketch, with the relative error.
+
+    The exact count is a two-level hash aggregation ((category, site), then
+    category), the sketch a per-(category, register) maximum; both combine
+    map-side. The two per-category results are joined null-safely.
+    """
+    df = readings.select("category", "site").where(F.col("site").isNotNull())
+    exact = df.distinct().groupBy("category").agg(exact_count().alias("sites_exact"))
+    est = sketches.hll_estimate(sketches.hll_registers(df, "site", by="category", m=m, seed=seed), by="category")
+    est = est.withColumnRenamed("category", "_cat")
+    joined = exact.join(est, exact["category"].eqNullSafe(est["_cat"]))
+    return joined.select("category", "sites_exact", F.col("distinct_est").alias("sites_est"),
+                         relative_error(F.col("distinct_est"), F.col("sites_exact").cast("double")).alias("rel_error"))
+
+
+def category_distinct_sites_job(spark, base_dir):
+    return category_distinct_sites(_readings(spark, base_dir))
+
+
+_SITE_REGISTERS_SQL = f"""
+WITH h AS (SELECT category, {hash_sql("site", 42, 0)} AS h FROM readings WHERE site IS NOT NULL),
+r AS (SELECT category, (h >> 50)::INTEGER AS bucket, h & 1125899906842623 AS w FROM h)
+SELECT category, bucket, max(CASE WHEN w = 0 THEN 51 ELSE 51 - length(bin(w)) END)::INTEGER AS rank
+FROM r GROUP BY category, bucket"""
+CATEGORY_DISTINCT_SITES_SQL = f"""
+WITH g AS (SELECT category, count(*) AS present, sum(pow(2.0, -rank)) AS z FROM ({_SITE_REGISTERS_SQL})
+           GROUP BY category),
+e AS (SELECT category, 1024.0 - present AS empty,
+             (0.7213 / (1.0 + 1.079 / 1024.0)) * 1024.0 * 1024.0 / (z + 1024.0 - present) AS raw FROM g),
+s AS (SELECT category, CASE WHEN raw <= 2.5 * 1024.0 AND empty > 0 THEN 1024.0 * ln(1024.0 / empty) ELSE raw END
+             AS est FROM e),
+x AS (SELECT category, count(DISTINCT site) AS sites_exact FROM readings WHERE site IS NOT NULL GROUP BY category)
+SELECT x.category, x.sites_exact, s.est AS sites_est, abs(s.est - x.sites_exact) / x.sites_exact AS rel_error
+FROM x JOIN s ON x.category IS NOT DISTINCT FROM s.category"""
