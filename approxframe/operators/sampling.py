@@ -22,6 +22,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_hex
 from approxframe.operators.joins import join_small
@@ -102,17 +103,18 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
         raise ValueError(f"systematic step must be at least 1, got {step}")
     cols = df.columns
     k = F.col(order_by)
-    keyed = df.groupBy(order_by).agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_row"))
-    stats = keyed.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    # Key range and row count straight from the input: partial aggregation, no shuffle. The row
+    # count bounds the number of distinct keys, which is all the block sizing needs.
+    stats = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return _with_weight(df.limit(0), F.lit(float(step)))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     n_blocks = max(1, math.ceil(n / block_keys))
     width = max(1, math.ceil((hi - lo + 1) / n_blocks))
-    blocked = keyed.withColumn("_blk", F.floor((k - F.lit(lo)) / F.lit(width)).cast("long"))
-    totals = blocked.groupBy("_blk").agg(F.sum("_c").alias("_bc"))
+    block = F.floor((k - F.lit(lo)) / F.lit(width)).cast("long")
+    # Rows per block straight from the input (copies included): a partial aggregation on the scan.
+    totals = df.select(block.alias("_blk")).groupBy("_blk").agg(F.count(F.lit(1)).alias("_bc"))
+    blocked = collapse_copies(df, order_by).withColumn("_blk", block)
     offsets = totals.withColumn(
         "_off",
         F.coalesce(F.sum("_bc").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
@@ -123,11 +125,27 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
     positioned = positioned.withColumn("_end", F.col("_off") + F.sum("_c").over(in_block))
     take = (F.floor(F.col("_end") / step) - F.floor((F.col("_end") - F.col("_c")) / step)).cast("int")
     kept = (positioned.withColumn("_take", take).where(F.col("_take") > 0)
-            .select(F.explode(F.array_repeat(F.col("_row"), F.col("_take"))).alias("_row"))
-            .select("_row.*"))
+            .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_take"))).alias("_i"))
+            .select(*cols))
     return _with_weight(kept, F.lit(float(step)))
 
 
+def collapse_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per distinct row, with ``_c``, the number of its exact copies.
+
+    Grouping on every column keeps this a hash aggregation with partial
+    aggregation before the shuffle, so a hot group of copies is combined
+    map-side. Map columns cannot be grouping keys; with one present, rows are
+    grouped by ``key`` and one representative is kept (copies are identical).
+    """
+    cols = df.columns
+    if not any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"),
+                                F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_row"))
+            .select("_row.*", "_c"))
+
+
 # --------------------------------------------------------------------------- fixed size
 
 def _exact_ceil(rate: float) -> Column:
@@ -198,16 +216,16 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
     rows = _attach(work, cuts, strata_keys)
     below = rows.where(prefix(digits) < F.col("_cut")).select(*cols, "_size", "_keep")
     cand = rows.where(prefix(digits) == F.col("_cut"))
-    grouped = cand.groupBy(*strata_keys, "_h", "_k", "_size", "_keep", "_base").agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_row"))
+    # exact copies collapse to one entry with their count
+    extra = ["_h", "_k", "_size", "_keep", "_base"]
+    grouped = collapse_copies(cand.select(*strata_keys, *extra, *[c for c in cols if c not in strata_keys]), key)
     order = Window.partitionBy(*strata_keys).orderBy("_h", "_k").rowsBetween(Window.unboundedPreceding, 0)
     grouped = grouped.withColumn("_cum", F.sum("_c").over(order))
     need = F.col("_keep") - F.col("_base")
     take = F.least(F.col("_c"), F.greatest(need - (F.col("_cum") - F.col("_c")), F.lit(0)))
     ranked = (grouped.withColumn("_take", take.cast("int")).where(F.col("_take") > 0)
-              .select(F.explode(F.array_repeat(F.col("_row"), F.col("_take"))).alias("_row"), "_size", "_keep")
-              .select("_row.*", "_size", "_keep"))
+              .select(*cols, "_size", "_keep", F.explode(F.sequence(F.lit(1), F.col("_take"))).alias("_i"))
+              .drop("_i"))
     return below.unionByName(ranked)
 
 
