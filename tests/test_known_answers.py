@@ -160,3 +160,16 @@ def test_speedup_report_at_full_rate_estimates_exactly(spark, tmp_path):
     q5 = {(r.measure, r.category): r.exact for r in report if r.query == "q5"}
     assert q5[("COUNT(*)", None)] == 1000
     assert q5[("SUM(VALUE)", "A")] == sum(float(v) for i, c, v in rows if c == "A" and v != "n/a")
+
+
+def test_synthetic_table_shape_and_reproducibility(spark):
+    from approxframe.sources.synthetic import synthetic_table
+    df = synthetic_table(spark, 20000)
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(F.col("value").cast("int")).alias("lo"),
+                   F.max(F.col("value").cast("int")).alias("hi"), F.countDistinct("id").alias("ids")).first()
+    assert (stats.n, stats.lo, stats.hi, stats.ids) == (20000, 50, 500, 20000)
+    per = {r.category: r["count"] for r in df.groupBy("category").count().collect()}
+    assert set(per) == {"A", "B", "C", "D", "E"}
+    assert all(abs(c - 4000) < 300 for c in per.values())
+    again = synthetic_table(spark, 20000, partitions=3)
+    assert df.exceptAll(again).count() == 0
