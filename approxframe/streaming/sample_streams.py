@@ -29,10 +29,9 @@ from approxframe.functions.estimators import WEIGHT
 from approxframe.operators import sampling
 from approxframe.operators.joins import null_safe_on
 from approxframe.plans.estimates import sampled_category_estimates
-from approxframe.streaming.runner import BATCH_ID, exists, read_current, replace_table, run_available
+from approxframe.streaming.runner import latest_version, read_current, replace_table, run_available, write_version
 
 SEEN = "seen"
-SLOT = "slot"
 
 
 def group_estimates(spark: SparkSession, readings: DataFrame, store_dir: str, rate: float = 0.2,
@@ -46,20 +45,10 @@ def group_estimates(spark: SparkSession, readings: DataFrame, store_dir: str, ra
     return read_current(spark, f"{base}/estimates", schema)
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    if not exists(spark, path):
-        return None
-    versions = spark.read.parquet(path).where(F.col(BATCH_ID) < before)
-    latest = versions.agg(F.max(BATCH_ID)).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col(BATCH_ID) == latest).drop(BATCH_ID, SLOT)
-
-
 def _merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: int, by: str, key: str,
                  size: int, seed: int) -> None:
     cols = batch.columns
-    previous = _latest_version(spark, state_path, batch_id)
+    previous = latest_version(spark, state_path, batch_id)
     counts = batch.groupBy(by).agg(F.count(F.lit(1)).alias("_new"))
     if previous is None:
         candidates = batch
@@ -75,10 +64,7 @@ def _merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_i
     # one row per stratum present: small, and joined null-safely on the stratum
     seen = F.broadcast(seen.withColumnRenamed(by, "_stratum"))
     version = kept.join(seen, kept[by].eqNullSafe(F.col("_stratum"))).drop("_stratum")
-    (version.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
-     .withColumn(SLOT, F.lit(int(batch_id) % 2))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(SLOT).parquet(state_path))
+    write_version(version, state_path, batch_id)
 
 
 def stratum_samples(spark: SparkSession, readings: DataFrame, store_dir: str, by: str = "category",
@@ -93,7 +79,7 @@ def stratum_samples(spark: SparkSession, readings: DataFrame, store_dir: str, by
     cols = readings.columns
     run_available(readings, lambda batch, bid: _merge_batch(spark, state_path, batch, bid, by, key, int(size), seed),
                   f"{base}/_checkpoint", stop_after_batches=stop_after_batches)
-    current = _latest_version(spark, state_path, 1 << 62)
+    current = latest_version(spark, state_path, 1 << 62)
     if current is None:
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in readings.schema.fields)
         return spark.createDataFrame([], f"{fields}, {SEEN} BIGINT, {WEIGHT} DOUBLE")

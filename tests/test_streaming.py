@@ -11,7 +11,7 @@ import random
 
 import pytest
 
-from approxframe.operators import sampling, sketches
+from approxframe.operators import sampling, sketches, windows
 from approxframe.plans.estimates import sampled_category_estimates
 from approxframe.sources import streams
 from approxframe.streaming import event_streams, sample_streams, sketch_streams
@@ -163,3 +163,14 @@ def test_window_totals_stream_emits_closed_windows_once(spark, landed_events, ev
                 at = (T0 + dt.timedelta(minutes=start)).replace(tzinfo=None)
                 expected[(at, key)] = expected.get((at, key), 0) + w
     assert sorted(rows) == sorted((w, k, t) for (w, k), t in expected.items())
+
+
+def test_window_summary_stream_equals_batch_summary(spark, landed_events, event_rows, tmp_path):
+    df, folder = landed_events
+    got = _twice(lambda stop: event_streams.window_summary(
+        spark, _stream(spark, folder, streams.TALLY_EVENTS_SCHEMA), str(tmp_path), stop_after_batches=stop))
+    counted = df.dropDuplicates(["event_id"]).where("weight is not null")
+    as_of = max(r[2] for r in event_rows)
+    expected = windows.histogram(counted, "event_ts", "stream_key", "weight", as_of, 3600, 0.01)
+    assert sorted(map(tuple, got.collect()), key=_nulls_last) == sorted(map(tuple, expected.collect()),
+                                                                         key=_nulls_last)
