@@ -76,6 +76,31 @@ def daily_distinct_estimates(spark: SparkSession, hits: DataFrame, store_dir: st
         period.select(F.lit(None).cast("date").alias("day"), "source", "distinct_est"))
 
 
+def distinct_accuracy_over_seeds(hits: DataFrame, seeds=range(1, 21)) -> DataFrame:
+    """Per source and hash seed: the exact number of distinct items beside the
+    1,024-register estimate under that seed, and its relative error.
+
+    One scan: each hit is expanded once per seed and the registers of every
+    (source, seed) are built by one partially aggregated maximum; the exact
+    counts are a two-level hash aggregation. Both per-source results are small
+    and are joined null-safely on the source.
+    """
+    seeds = [int(x) for x in seeds]
+    items = hits.select("source", "item").where(F.col("item").isNotNull())
+    per_seed = items.select("source", "item", F.explode(F.array(*[F.lit(x) for x in seeds])).alias("hash_seed"))
+    regs = sketches.hll_registers(per_seed, "item", by=["source", "hash_seed"], m=HLL_M, seed=F.col("hash_seed"))
+    est = sketches.hll_estimate(regs, by=["source", "hash_seed"]).withColumnRenamed("source", "_src")
+    exact = items.distinct().groupBy("source").agg(F.count(F.lit(1)).alias("distinct_exact"))
+    joined = exact.join(est, exact["source"].eqNullSafe(est["_src"]))
+    err = F.abs(F.col("distinct_est") - F.col("distinct_exact")) / F.col("distinct_exact")
+    return joined.select("source", F.col("hash_seed").cast("int").alias("seed"), "distinct_exact",
+                         "distinct_est", err.alias("rel_error"))
+
+
+def distinct_accuracy_over_seeds_job(spark, base_dir):
+    return distinct_accuracy_over_seeds(_hits(spark, base_dir))
+
+
 def source_registers_job(spark, base_dir):
     return source_registers(_hits(spark, base_dir))
 
@@ -280,3 +305,18 @@ def daily_sketch_upsert_job(spark, base_dir):
         upsert_daily_sketches(spark, hits.where(utc_day("seen_at") == F.lit(first_day)), store)
     return spark.read.parquet(f"{store.rstrip('/')}/cms").select(
         "row_index", "bucket", "total", "depth", "width", "seed")
+
+
+_SEEDED_REGISTERS_SQL = """
+WITH h AS (SELECT source, t.seed::INTEGER AS seed,
+                  ('0x' || substr(md5(t.seed::VARCHAR || ':0:' || item), 1, 15))::BIGINT AS h
+           FROM item_hits JOIN range(1, 21) t(seed) ON TRUE WHERE item IS NOT NULL),
+r AS (SELECT source, seed, (h >> 50)::INTEGER AS bucket, h & 1125899906842623 AS w FROM h)
+SELECT source, seed, bucket, max(CASE WHEN w = 0 THEN 51 ELSE 51 - length(bin(w)) END)::INTEGER AS rank
+FROM r GROUP BY source, seed, bucket"""
+DISTINCT_ACCURACY_OVER_SEEDS_SQL = f"""
+WITH s AS ({_estimates_sql(_SEEDED_REGISTERS_SQL, "source, seed")}),
+x AS (SELECT source, count(DISTINCT item) AS distinct_exact FROM item_hits WHERE item IS NOT NULL GROUP BY source)
+SELECT x.source, s.seed, x.distinct_exact, s.distinct_est,
+       abs(s.distinct_est - x.distinct_exact) / x.distinct_exact AS rel_error
+FROM x JOIN s ON x.source IS NOT DISTINCT FROM s.source"""
