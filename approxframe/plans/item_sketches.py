@@ -236,6 +236,35 @@ def membership_fill(hits: DataFrame) -> DataFrame:
     return sketches.bloom_fill(item_membership_filter(hits), m=BLOOM_M, k=BLOOM_K)
 
 
+def membership_false_positives(hits: DataFrame, probes: DataFrame) -> DataFrame:
+    """Measured against predicted false positives of the item filter.
+
+    The probe items known never to occur in the stream are the distinct
+    non-null probe texts with no exact match among the hit items (an anti
+    join, so the stream's items are not collected anywhere). Each is looked
+    up in the filter; the share flagged is the measured false-positive rate,
+    set beside the predicted fill^k. One row.
+    """
+    flt = item_membership_filter(hits)
+    seen = hits.select("item").where(F.col("item").isNotNull()).distinct()
+    unseen = (probes.select("item").where(F.col("item").isNotNull()).distinct()
+              .join(seen, "item", "left_anti"))
+    flagged = sketches.bloom_lookup(unseen, "item", flt, m=BLOOM_M, k=BLOOM_K, seed=SEED)
+    measured = flagged.agg(F.count(F.lit(1)).alias("unseen_items"),
+                           F.count(F.when(F.col("might_contain"), F.lit(1))).alias("false_positives"))
+    fill = sketches.bloom_fill(flt, m=BLOOM_M, k=BLOOM_K).first()
+    return measured.select(
+        "unseen_items", "false_positives",
+        F.coalesce(F.try_divide(F.col("false_positives").cast("double"), F.col("unseen_items")),
+                   F.lit(0.0)).alias("measured_fpr"),
+        F.lit(float(fill["fpr_est"])).alias("predicted_fpr"),
+        F.lit(int(fill["set_bits"])).cast("long").alias("set_bits"))
+
+
+def membership_false_positives_job(spark, base_dir):
+    return membership_false_positives(_hits(spark, base_dir), read_table(spark, base_dir, "probes"))
+
+
 def item_membership_filter_job(spark, base_dir):
     return item_membership_filter(_hits(spark, base_dir))
 
@@ -320,3 +349,16 @@ x AS (SELECT source, count(DISTINCT item) AS distinct_exact FROM item_hits WHERE
 SELECT x.source, s.seed, x.distinct_exact, s.distinct_est,
        abs(s.distinct_est - x.distinct_exact) / x.distinct_exact AS rel_error
 FROM x JOIN s ON x.source IS NOT DISTINCT FROM s.source"""
+
+MEMBERSHIP_FALSE_POSITIVES_SQL = f"""
+WITH bits AS (SELECT DISTINCT p FROM ({_POS})),
+u AS (SELECT DISTINCT item FROM probes WHERE item IS NOT NULL
+      AND item NOT IN (SELECT item FROM item_hits WHERE item IS NOT NULL)),
+f AS (SELECT ({hash_sql('item', SEED, 0)} % 10000) IN (SELECT p FROM bits)
+             AND ({hash_sql('item', SEED, 1)} % 10000) IN (SELECT p FROM bits)
+             AND ({hash_sql('item', SEED, 2)} % 10000) IN (SELECT p FROM bits) AS flag FROM u)
+SELECT count(*) AS unseen_items, count(*) FILTER (WHERE flag) AS false_positives,
+       coalesce(count(*) FILTER (WHERE flag) / count(*), 0.0) AS measured_fpr,
+       pow((SELECT count(*) FROM bits) / 10000.0, 3) AS predicted_fpr,
+       (SELECT count(*) FROM bits)::BIGINT AS set_bits
+FROM f"""
