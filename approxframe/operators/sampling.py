@@ -37,7 +37,7 @@ _HEX_DIGITS = U_BITS // 4
 CANDIDATE_ROWS = 2_000_000
 
 
-def _check_rate(rate: float) -> float:
+def check_rate(rate: float) -> float:
     rate = float(rate)
     if not (0.0 < rate <= 1.0) or math.isnan(rate):
         raise ValueError(f"sampling rate must be in (0, 1], got {rate}")
@@ -74,7 +74,7 @@ def bernoulli(df: DataFrame, rate: float, key: str | None = None, seed: int = 42
     per row but only Spark reproduces it. Without a key Spark's own row
     sampler is used. A narrow filter: no shuffle.
     """
-    rate = _check_rate(rate)
+    rate = check_rate(rate)
     if hash not in HASHES:
         raise ValueError(f"hash must be one of {HASHES}, got {hash!r}")
     if key is None:
@@ -197,7 +197,7 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
             raise ValueError(f"sample size must be at least 1, got {size}")
         hist = hist.withColumn("_keep", F.least(F.col("_size"), F.lit(int(size)).cast("long")))
     else:
-        rate = _check_rate(rate)
+        rate = check_rate(rate)
         hist = hist.withColumn("_keep", _exact_ceil(rate))
     hist = hist.withColumn("_need", F.col("_keep"))
     cuts = _find_cut(hist, strata_keys, extra=["_size", "_keep"])

@@ -360,7 +360,7 @@ def accuracy_over_seeds(readings: DataFrame, rates=(0.01, 0.1), seeds=range(1, 2
     seed group sees every row, so it also carries the exact answers and no
     join is needed.
     """
-    rates = [sampling._check_rate(r) for r in rates]
+    rates = [sampling.check_rate(r) for r in rates]
     seeds = [int(s) for s in seeds]
     x = leading_number("value")
     base = readings.select("reading_id", x.alias("_x"))
