@@ -113,7 +113,7 @@ def fast_uniform(key, seed=42) -> Column:
 
 
 def uniform_sql(key_sql: str, seed: int = 42) -> str:
-    """u(key) as a DuckDB expression, for reference queries."""
+    """u(key) as a DuckDB expression, for SQL statements of a job's answer."""
     return (f"(('0x' || substr(md5('{int(seed)}:0:' || CAST({key_sql} AS VARCHAR)), 1, 13))::BIGINT"
             f" / 4503599627370496.0)")
 

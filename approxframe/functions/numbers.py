@@ -73,7 +73,7 @@ def has_trailing_text(text) -> Column:
 
 
 def number_sql(column: str) -> str:
-    """The same number as a SQL expression for DuckDB, used by reference queries."""
+    """The same number as a DuckDB SQL expression, for SQL statements of a job's answer."""
     pat = _LEADING.replace("'", "''")
     raw = f"TRY_CAST(regexp_extract({column}, '{pat}', 1) AS DOUBLE)"
     return f"(CASE WHEN isinf({raw}) THEN NULL ELSE {raw} END)"
