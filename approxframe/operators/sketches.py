@@ -97,6 +97,36 @@ def hll_estimate(registers: DataFrame, by=None) -> DataFrame:
     return g.select(*keys, est.alias("distinct_est"))
 
 
+def native_distinct_sketch(df: DataFrame, item: str, by=None, lg_config_k: int = 12) -> DataFrame:
+    """Spark's built-in HyperLogLog sketch per group: ``(by..., sketch BINARY, lg_config_k)``.
+
+    A faster choice than :func:`hll_registers` when only Spark reads the
+    sketch: it hashes inside the JVM (no md5), and its sketches merge with
+    :func:`native_distinct_merge`. Its estimate may differ slightly with
+    partitioning, and it takes strings, integers and binaries, not doubles.
+    """
+    keys = _cols(by)
+    g = (df.where(F.col(item).isNotNull()).groupBy(*keys)
+         .agg(F.hll_sketch_agg(F.col(item), lg_config_k).alias("sketch")))
+    return g.withColumn("lg_config_k", F.lit(int(lg_config_k)))
+
+
+def native_distinct_merge(*sketches_: DataFrame, by=None) -> DataFrame:
+    """Union of built-in HyperLogLog sketches per group."""
+    keys = _cols(by)
+    u = sketches_[0]
+    for s in sketches_[1:]:
+        u = u.unionByName(s)
+    return u.groupBy(*keys).agg(F.hll_union_agg("sketch", True).alias("sketch"),
+                                F.max("lg_config_k").alias("lg_config_k"))
+
+
+def native_distinct_estimate(sketches_: DataFrame, by=None) -> DataFrame:
+    """Distinct-count estimate per group from built-in HyperLogLog sketches."""
+    keys = _cols(by)
+    return sketches_.select(*keys, F.hll_sketch_estimate("sketch").cast("double").alias("distinct_est"))
+
+
 # ----------------------------------------------------------------------------- Count-Min
 
 def cms_build(df: DataFrame, item: str, weight: str | None = None, by=None, depth: int = 5,

@@ -162,3 +162,17 @@ def test_count_at_rejects_a_time_before_the_summary(spark, event_rows):
     hist = windows.histogram(_events(spark, event_rows), "ts", "k", "w", as_of)
     with pytest.raises(Exception, match="before"):
         windows.count_at(hist, "k", [as_of - dt.timedelta(minutes=1)]).collect()
+
+
+def test_native_distinct_sketch_within_ten_percent_and_merges(spark):
+    a = spark.range(0, 30000).select(F.concat(F.lit("x-"), F.col("id").cast("string")).alias("item"),
+                                     (F.col("id") % 2).alias("g"))
+    b = spark.range(20000, 50000).select(F.concat(F.lit("x-"), F.col("id").cast("string")).alias("item"),
+                                         (F.col("id") % 2).alias("g"))
+    sa, sb = sketches.native_distinct_sketch(a, "item", by="g"), sketches.native_distinct_sketch(b, "item", by="g")
+    est = {r.g: r.distinct_est for r in sketches.native_distinct_estimate(
+        sketches.native_distinct_merge(sa, sb, by="g"), by="g").collect()}
+    assert set(est) == {0, 1}
+    assert all(abs(v - 25000) <= 2500 for v in est.values())
+    whole = sketches.native_distinct_estimate(sketches.native_distinct_sketch(a.unionByName(b), "item")).first()
+    assert abs(whole.distinct_est - 50000) <= 5000
