@@ -92,9 +92,10 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
 
     ``order_by`` must be an integer column that identifies a row up to exact
     copies. Positions are computed without a global sort: distinct keys with
-    their copy counts are grouped into ordered key blocks, the small table of
-    block totals is prefix-summed, and a running count inside each block gives
-    every key its position range. A key with c copies occupying positions
+    their copy counts are grouped into ordered key blocks of about
+    ``block_keys`` keys (narrowed when keys crowd part of their range), the
+    small table of block totals is prefix-summed, and a running count inside
+    each block gives every key its position range. A key with c copies occupying positions
     (start, start + c] contributes floor((start+c)/step) - floor(start/step)
     copies, so hot groups of copies are counted, never enumerated.
     """
@@ -110,17 +111,27 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
         return _with_weight(df.limit(0), F.lit(float(step)))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     n_blocks = max(1, math.ceil(n / block_keys))
-    width = max(1, math.ceil((hi - lo + 1) / n_blocks))
-    block = F.floor((k - F.lit(lo)) / F.lit(width)).cast("long")
-    # Rows per block straight from the input (copies included): a partial aggregation on the scan.
-    totals = df.select(block.alias("_blk")).groupBy("_blk").agg(F.count(F.lit(1)).alias("_bc"))
+    ensure_checkpoint_dir(df.sparkSession)
+    while True:
+        width = max(1, math.ceil((hi - lo + 1) / n_blocks))
+        block = F.floor((k - F.lit(lo)) / F.lit(width)).cast("long")
+        # Rows (copies included) and approximate distinct keys per block, partially aggregated on the
+        # scan; a small table, kept by a checkpoint for the checks below and the prefix sum.
+        totals = (df.select(block.alias("_blk"), k).groupBy("_blk")
+                  .agg(F.count(F.lit(1)).alias("_bc"), F.approx_count_distinct(order_by).alias("_keys"))
+                  .checkpoint(eager=True))
+        fullest = totals.agg(F.max("_keys")).first()[0] or 0
+        # Keys crowded into part of their range fill some blocks far past block_keys: narrow the blocks.
+        if fullest <= 4 * block_keys or width == 1:
+            break
+        n_blocks *= math.ceil(fullest / block_keys)
     blocked = collapse_copies(df, order_by).withColumn("_blk", block)
     offsets = totals.withColumn(
         "_off",
         F.coalesce(F.sum("_bc").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    # At most ceil((hi-lo+1)/width) <= n_blocks + 1 rows: a proven bound, so broadcast.
-    positioned = blocked.join(F.broadcast(offsets.select("_blk", "_off")), "_blk")
+    # One row per non-empty block; broadcast only when that count is small enough (join_small).
+    positioned = join_small(blocked, offsets.select("_blk", "_off"), "_blk")
     in_block = Window.partitionBy("_blk").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     positioned = positioned.withColumn("_end", F.col("_off") + F.sum("_c").over(in_block))
     take = (F.floor(F.col("_end") / step) - F.floor((F.col("_end") - F.col("_c")) / step)).cast("int")

@@ -105,3 +105,12 @@ def test_sampling_rate(df):
     assert overall.represented == pytest.approx(df.count())
     empty = sampling.sampling_rate(s.where(F.lit(False))).first()
     assert (empty.kept, empty.represented, empty.rate) == (0, 0.0, 0.0)
+
+
+def test_systematic_narrows_blocks_for_crowded_keys(spark):
+    # keys crowded at both ends of a wide range, with a few copies
+    keys = list(range(1, 3001)) + [10**12 + i for i in range(1, 301)] + [5, 5, 2999]
+    df = spark.createDataFrame([(x,) for x in keys], "k long").repartition(4)
+    got = Counter(r.k for r in sampling.systematic(df, 7, "k", block_keys=200).collect())
+    ordered = sorted(keys)
+    assert got == Counter(ordered[i - 1] for i in range(7, len(ordered) + 1, 7))
