@@ -83,7 +83,8 @@ def hll_merge(*sketches: DataFrame, by=None) -> DataFrame:
 
 def hll_estimate(registers: DataFrame, by=None) -> DataFrame:
     """Distinct-count estimate per group: alpha*m^2 / sum(2^-rank), with linear
-    counting m*ln(m/empty) when that estimate is at most 2.5m and a register is empty."""
+    counting m*ln(m/empty) when that estimate is at most 2.5m and a register is empty.
+    Without ``by`` the result is one row, 0.0 for an empty sketch."""
     keys = _cols(by)
     g = registers.groupBy(*keys).agg(
         F.first("m").alias("m"),
@@ -94,7 +95,8 @@ def hll_estimate(registers: DataFrame, by=None) -> DataFrame:
     alpha = F.lit(0.7213) / (F.lit(1.0) + F.lit(1.079) / m)
     raw = alpha * m * m / (F.col("_z") + empty)
     est = F.when((raw <= F.lit(2.5) * m) & (empty > 0), m * F.log(m / empty)).otherwise(raw)
-    return g.select(*keys, est.alias("distinct_est"))
+    # A global estimate is one row even for an empty sketch, where it is 0.
+    return g.select(*keys, (est if keys else F.coalesce(est, F.lit(0.0))).alias("distinct_est"))
 
 
 def native_distinct_sketch(df: DataFrame, item: str, by=None, lg_config_k: int = 12) -> DataFrame:
