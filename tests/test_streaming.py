@@ -174,3 +174,16 @@ def test_window_summary_stream_equals_batch_summary(spark, landed_events, event_
     expected = windows.histogram(counted, "event_ts", "stream_key", "weight", as_of, 3600, 0.01)
     assert sorted(map(tuple, got.collect()), key=_nulls_last) == sorted(map(tuple, expected.collect()),
                                                                          key=_nulls_last)
+
+
+def test_streams_over_an_empty_landing_folder(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    hits = _stream(spark, str(landing), streams.ITEM_HITS_SCHEMA)
+    assert sketch_streams.frequency_sketch(spark, hits, str(tmp_path / "cms")).count() == 0
+    readings = _stream(spark, str(landing), streams.READINGS_SCHEMA)
+    assert sample_streams.stratum_samples(spark, readings, str(tmp_path / "res"), size=5).count() == 0
+    events = _stream(spark, str(landing), streams.TALLY_EVENTS_SCHEMA)
+    summary = event_streams.window_summary(spark, events, str(tmp_path / "sum"))
+    assert summary.count() == 0
+    assert event_streams.counts_after_summary(spark, summary).count() == 0
