@@ -266,7 +266,17 @@ def _find_cut(hist: DataFrame, strata_keys: list[str], extra: list[str], base_co
 
 
 def _attach(work: DataFrame, cuts: DataFrame, strata_keys: list[str]) -> DataFrame:
-    """Join each row to its stratum's cut, null-safely on the stratum keys."""
+    """Join each row to its stratum's cut, null-safely on the stratum keys.
+
+    Without strata the one cut is four numbers, so they are attached as
+    literals instead of by a join.
+    """
+    if strata_keys == ["_s"]:
+        one = cuts.select("_size", "_keep", "_cut", "_base").first()
+        vals = [None] * 4 if one is None else list(one)
+        attached = work if one is not None else work.where(F.lit(False))
+        return attached.select("*", *[F.lit(v).cast(t).alias(n) for v, t, n in zip(
+            vals, ["long", "long", "string", "long"], ["_size", "_keep", "_cut", "_base"])])
     c = cuts.select(*[F.col(s).alias(f"_cs_{i}") for i, s in enumerate(strata_keys)],
                     "_size", "_keep", "_cut", "_base")
     cond = None
@@ -306,19 +316,25 @@ def sampling_rate(sample: DataFrame, by=None) -> DataFrame:
     """Realised rate of a weighted sample: kept rows / sum of weights (0.0 when empty).
 
     Returns one row per stratum (``scope = 'stratum'``) when ``by`` is given,
-    plus one overall row (``scope = 'all'``, stratum columns null). The sample
-    is aggregated once per stratum; the overall row rolls up those few rows.
+    plus one overall row (``scope = 'all'``, stratum columns null). Both
+    levels come from one pass (a roll-up); a zero row keeps the overall row
+    present for an empty sample.
     """
     strata = _cols(by)
     aggs = [F.count(F.lit(1)).alias("kept"), F.coalesce(F.sum(WEIGHT), F.lit(0.0)).alias("represented")]
     nulls = [F.lit(None).cast(sample.schema[s].dataType).alias(s) for s in strata]
-    if strata:
-        per = sample.groupBy(*strata).agg(*aggs)
-        overall = per.agg(F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
-                          F.coalesce(F.sum("represented"), F.lit(0.0)).alias("represented"))
-        out = (per.select(F.lit("stratum").alias("scope"), *strata, "kept", "represented")
-               .unionByName(overall.select(F.lit("all").alias("scope"), *nulls, "kept", "represented")))
-    else:
+    if not strata:
         out = sample.agg(*aggs).select(F.lit("all").alias("scope"), "kept", "represented")
+    else:
+        top = (1 << len(strata)) - 1
+        levels = (sample.rollup(*strata).agg(*aggs, F.grouping_id().cast("long").alias("_gid"))
+                  .where((F.col("_gid") == 0) | (F.col("_gid") == top)))
+        zero = sample.sparkSession.range(1).select(
+            *nulls, F.lit(0).cast("long").alias("kept"), F.lit(0.0).alias("represented"),
+            F.lit(top).cast("long").alias("_gid"))
+        out = (levels.unionByName(zero).groupBy("_gid", *strata)
+               .agg(F.sum("kept").alias("kept"), F.sum("represented").alias("represented"))
+               .select(F.when(F.col("_gid") == 0, F.lit("stratum")).otherwise(F.lit("all")).alias("scope"),
+                       *strata, "kept", "represented"))
     return out.withColumn("rate", F.coalesce(F.try_divide(F.col("kept").cast("double"), F.col("represented")),
                                              F.lit(0.0)))

@@ -32,8 +32,15 @@ HISTOGRAM_BLOCKS = 64
 
 def distinct_events(events: DataFrame, event_id: str = "event_id") -> DataFrame:
     """Drop retried deliveries: rows repeating an event id are identical copies.
-    A hash aggregation on the id, so a hot group of copies is combined map-side."""
-    return events.dropDuplicates([event_id])
+
+    So the distinct rows are the distinct events: a hash aggregation on all
+    columns, partially aggregated before the shuffle, so a hot group of copies
+    is combined map-side (deduplicating on the id alone would keep a first
+    value of every other column, which Spark plans as a sort-based
+    aggregation). ``event_id`` names the identifying column; every column
+    takes part in the comparison.
+    """
+    return events.distinct()
 
 
 def sliding_totals(events: DataFrame, ts: str, key: str, weight: str, length: str = "10 minutes",
