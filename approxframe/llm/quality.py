@@ -17,7 +17,7 @@ from approxframe.llm.columns import checkpointed, free_name, text_function
 _SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 
 #: Measures held against adaptive thresholds, with the spread that any group is allowed at least.
-SHARES = {"symbol_share": 0.05, "repeat_share": 0.20, "dup_line_share": 0.25}
+SHARES = {"symbol_share": 0.05, "repeat_share": 0.30, "dup_line_share": 0.50}
 
 
 def measure_text(text: str) -> tuple[int, int, int, int, int, int]:
