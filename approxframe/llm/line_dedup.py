@@ -22,35 +22,39 @@ from pyspark.sql import functions as F
 from approxframe.llm.columns import checkpointed, free_name
 
 LINE_WORDS, WINDOW = 26, 25
-_BASE = 0x9E3779B97F4A7C15
+#: Texts are hashed together in shares of about this size, to spare work for each text.
+SHARE_CHARS = 200_000
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LETTER_CODES = (np.arange(1, 257, dtype=np.uint64) * _MIX) ^ np.uint64(_BASE)
+_LAST = np.iinfo(np.int64).max
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, dtype=np.uint64)
+@lru_cache(maxsize=4)
+def _powers(inverse: bool, bits: int) -> np.ndarray:
+    steps = np.full(1 << bits, pow(_BASE, -1, 1 << 64) if inverse else _BASE, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
 def _stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of ``values``, which depends on nothing outside the stretch."""
-    bits = len(values).bit_length()
+    bits = max(16, len(values).bit_length())
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers(_BASE, bits)[:len(values)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), bits)[starts]
+    np.cumsum(values * _powers(False, bits)[:len(values)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers(True, bits)[starts]
     hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes *= _MIX
     return hashes ^ hashes >> np.uint64(29)
 
 
 def words_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins, and a hash of each; words are runs without ASCII white space."""
     values = np.frombuffer(data, dtype=np.uint8)
-    space = np.concatenate([[True], _IS_SPACE[values], [True]])
-    starts = np.flatnonzero(space[:-1] & ~space[1:])
-    ends = np.flatnonzero(~space[:-1] & space[1:])
-    return starts, _stretch_hashes(values.astype(np.uint64) + np.uint64(1), starts, ends)
+    space = np.ones(len(values) + 2, dtype=bool)
+    np.take(_IS_SPACE, values, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], _stretch_hashes(_LETTER_CODES[values], edges[::2], edges[1::2])
 
 
 def _sliding(values: np.ndarray, size: int, choose) -> np.ndarray:
@@ -63,32 +67,37 @@ def _sliding(values: np.ndarray, size: int, choose) -> np.ndarray:
     return values
 
 
-def selected_lines(words: np.ndarray, line_words: int = LINE_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the selected lines of one text.
+def selected_lines(words: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the selected lines of texts whose words stand one after the other in ``words``.
 
-    Texts with fewer lines than a window select their smallest. Where equal hashes crowd, as in
-    text that repeats a few words, one in each ``window`` places stays.
+    ``begins`` has the first word of each text; without it all words are one text. No line runs over the
+    end of a text, and what is selected in one does not depend on the others. A text with fewer
+    lines than a window selects the smallest. Where equal hashes crowd, as in text that repeats a
+    few words, one in each window stays.
     """
-    lines = len(words) - line_words + 1
-    if lines < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = np.arange(lines)
-    hashes = _stretch_hashes(words, starts, starts + line_words).view(np.int64)
-    width = min(window, lines)
-    least = _sliding(hashes, width, np.minimum)
-    edge = np.full(width - 1, np.iinfo(np.int64).min)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
-    chosen = hashes[places]
-    if (chosen[1:] == chosen[:-1]).any():
-        keep = np.ones(len(places), dtype=bool)
-        last = 0
+    total = len(words)
+    bounds = np.append([0] if begins is None else begins, total)
+    last = np.repeat(bounds[1:], np.diff(bounds)) - LINE_WORDS  # the last line of each word's text
+    starts = np.flatnonzero(np.arange(total) <= last)
+    hashes = np.full(total + 2 * WINDOW, _LAST)
+    hashes[starts] = _stretch_hashes(words, starts, starts + LINE_WORDS).view(np.int64)
+    least = _sliding(hashes, WINDOW, np.minimum)[:total]
+    whole = np.arange(total) + WINDOW - 1 <= last
+    whole[bounds[:-1][np.diff(bounds) >= LINE_WORDS]] = True
+    chosen = np.full(total + WINDOW - 1, -_LAST)
+    chosen[WINDOW - 1:][whole] = least[whole]
+    places = starts[_sliding(chosen, WINDOW, np.maximum)[starts] == hashes[starts]]
+    found = hashes[places]
+    if (found[1:] == found[:-1]).any():
+        keep, kept, text = np.ones(len(places), dtype=bool), 0, last[places]
         for i in range(1, len(places) - 1):
-            if chosen[i] == chosen[last] == chosen[i + 1] and places[i + 1] - places[last] <= width:
+            if (found[i] == found[kept] == found[i + 1] and text[kept] == text[i + 1]
+                    and places[i + 1] - places[kept] <= WINDOW):
                 keep[i] = False
             else:
-                last = i
-        places, chosen = places[keep], chosen[keep]
-    return places, chosen
+                kept = i
+        places, found = places[keep], found[keep]
+    return places, found
 
 
 def _encoded(text: str) -> bytes:
@@ -99,19 +108,19 @@ def _line_table(docs: DataFrame, id_type: str) -> DataFrame:
     """The selected lines of all documents: ``(id, number, hash, again)``, ``again`` for repeats within one text."""
     def select(batches):
         for batch in batches:
-            parts = []
-            for key, text in zip(batch["id"], batch["text"]):
-                if text:
-                    _, hashes = selected_lines(words_of(_encoded(text))[1])
-                    again = np.ones(len(hashes), dtype=bool)
-                    again[np.unique(hashes, return_index=True)[1]] = False
-                    parts.append((key, hashes, again))
-            if parts:
-                sizes = [len(h) for _, h, _ in parts]
-                yield pd.DataFrame({
-                    "id": pd.Series([k for k, _, _ in parts]).repeat(sizes).to_numpy(),
-                    "number": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
-                    "hash": np.concatenate([h for _, h, _ in parts]), "again": np.concatenate([a for _, _, a in parts])})
+            batch = batch.dropna()
+            size = batch["text"].str.len().cumsum() // SHARE_CHARS
+            for _, share in batch.groupby(size, sort=False):
+                texts = [_encoded(t) for t in share["text"]]
+                starts, words = words_of(b"\n".join(texts))
+                begins = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
+                places, hashes = selected_lines(words, begins)
+                owner = np.searchsorted(begins, places, side="right") - 1
+                first = np.searchsorted(owner, np.arange(len(texts)))
+                lines = pd.DataFrame({"id": share["id"].to_numpy()[owner], "number": np.arange(len(owner)) - first[owner],
+                                      "hash": hashes, "owner": owner})
+                lines["again"] = lines.duplicated(["owner", "hash"])
+                yield lines.drop(columns="owner")
 
     return docs.mapInPandas(select, f"id {id_type}, number int, hash long, again boolean")
 
