@@ -139,9 +139,12 @@ def repeated_lines(docs: DataFrame, id_type: str) -> DataFrame:
     return later.select("id", "number", "hash", "first", (~F.coalesce(inside, F.lit(False))).alias("edge"))
 
 
-def _surroundings(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The word hashes before and after each line in the document that has it first."""
-    wanted = edges.select(F.col("first").alias("id"), "hash").distinct().groupBy("id").agg(F.collect_list("hash").alias("wanted"))
+def _surroundings(docs: DataFrame, id: str, text: str, edges: DataFrame) -> DataFrame:
+    """The word hashes before and after each line in the document that has it first.
+
+    The join reads ``docs`` as the final one does, so that Spark can shuffle the texts once for both.
+    """
+    wanted = edges.select("first", "hash").distinct().groupBy("first").agg(F.collect_list("hash").alias("wanted"))
 
     def cut(batches):
         for batch in batches:
@@ -157,7 +160,7 @@ def _surroundings(docs: DataFrame, edges: DataFrame) -> DataFrame:
                                      words[at + LINE_WORDS:at + LINE_WORDS + WINDOW].tobytes()))
             yield pd.DataFrame(rows, columns=["hash", "before", "after"])
 
-    return (docs.join(wanted, "id").select("text", "wanted").mapInPandas(cut, "hash long, before binary, after binary")
+    return (docs.join(wanted, docs[id] == wanted["first"]).select(docs[text].alias("text"), "wanted").mapInPandas(cut, "hash long, before binary, after binary")
             .dropDuplicates(["hash"]))
 
 
@@ -214,7 +217,7 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     named = docs.where(F.col(id).isNotNull())
     small = named.select(F.col(id).alias("id"), F.col(text).alias("text"))
     repeated = checkpointed(repeated_lines(small, id_type))
-    around = _surroundings(small, repeated.where("edge"))
+    around = _surroundings(named, id, text, repeated.where("edge"))
     matches = (repeated.join(around, "hash", "left").groupBy("id")
                .agg(F.collect_list(F.struct("number", "before", "after")).alias("matches")))
 
