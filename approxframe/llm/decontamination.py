@@ -160,7 +160,7 @@ def _summary_column():
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, column: str, text: str = "text", item: str = "item_id",
                         item_text: str = "text", window: int = 10, block_chars: int = 20_000_000,
-                        shard_words: int = 2_000_000) -> DataFrame:
+                        shard_words: int = 250_000) -> DataFrame:
     """Add a struct ``column`` that says how much of each whole text stands in the benchmark.
 
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. A word inside

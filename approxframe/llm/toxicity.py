@@ -79,7 +79,7 @@ def _has_stretched_letter(text: str) -> bool:
 class WordReader:
     """The restored words of texts; remembers what it restored, up to a bounded number of words."""
 
-    def __init__(self, model: LetterModel, remembered: int = 200_000):
+    def __init__(self, model: LetterModel, remembered: int = 50_000):
         self.model, self.remembered, self.known = model, remembered, {}
 
     def words(self, text: str) -> set[str]:
