@@ -133,6 +133,7 @@ def repeated_lines(docs: DataFrame, id_type: str) -> DataFrame:
     """
     lines = _line_table(docs, id_type)
     firsts = lines.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = checkpointed(firsts)  # apart from the grouping, Spark can split the join of a very frequent line
     later = lines.join(firsts, "hash").where("id > first or again")
     order = Window.partitionBy("id").orderBy("number")
     inside = (F.lag("number").over(order) == F.col("number") - 1) & (F.lead("number").over(order) == F.col("number") + 1)

@@ -89,7 +89,7 @@ def slots_of(phases: list[Phase], source: str, blocks: np.ndarray) -> np.ndarray
     return out
 
 
-def with_source_order(docs: DataFrame, source: str, column: str, total: int, shard_rows: int = 100_000) -> DataFrame:
+def with_source_order(docs: DataFrame, source: str, column: str, total: int, shard_rows: int = 10_000) -> DataFrame:
     """Number the documents of each source from 0 in an order fixed by a hash of the row.
 
     A large source is numbered in many shards at once: shards are counted first, and each begins where
