@@ -22,7 +22,7 @@ NUMBER_PREFIX = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # White space as C's isspace: space, tab, LF, VT, FF, CR.
 SPACE = r"[ \t\n\x0B\f\r]"
 _LEADING = r"^" + SPACE + r"*(" + NUMBER_PREFIX + r")"
-_BLANK = r"^" + SPACE + r"*$"
+_BLANK = r"^" + SPACE + r"*\z"
 
 _INF = float("inf")
 

@@ -1,24 +1,8 @@
-"""Joins against small tables, broadcast only behind a size check.
-
-A side is broadcast when its row count is within ``max_rows`` (counted, not
-estimated); above that the join is left to Spark's shuffle join, which adaptive
-execution may still turn into a broadcast or split when skewed.
-"""
+"""Join conditions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROWS = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``; broadcast ``small`` only if it has at most ``max_rows`` rows."""
-    n = small.count()
-    right = F.broadcast(small) if n <= max_rows else small
-    return big.join(right, on, how)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column | None:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_hex
-from approxframe.operators.joins import join_small
 from approxframe.session import ensure_checkpoint_dir
 
 WEIGHT = "_weight"
@@ -64,6 +63,15 @@ def _cols(by) -> list[str]:
 HASHES = ("md5", "xxhash64")
 
 
+def _row_key(df: DataFrame, key: str) -> Column:
+    """The text a row is sampled by: its key, or a hash of the whole row where the key is null.
+
+    Rows without a key are thus sampled one by one (exact copies together), like all others.
+    """
+    plain = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("null:"), F.xxhash64(*plain).cast("string")))
+
+
 def bernoulli(df: DataFrame, rate: float, key: str | None = None, seed: int = 42,
               hash: str = "md5") -> DataFrame:
     """Keep each row independently with probability ``rate``; weight 1 / rate.
@@ -80,7 +88,11 @@ def bernoulli(df: DataFrame, rate: float, key: str | None = None, seed: int = 42
     if key is None:
         kept = df.sample(withReplacement=False, fraction=rate, seed=seed)
     else:
-        keep = in_sample(key, rate, seed) if hash == "md5" else fast_uniform(key, seed) < F.lit(rate)
+        if hash == "md5":
+            keep = in_sample(_row_key(df, key), rate, seed)
+        else:
+            keep = F.coalesce(F.when(F.col(key).isNotNull(), fast_uniform(key, seed)),
+                              fast_uniform(_row_key(df, key), seed)) < F.lit(rate)
         kept = df.where(keep)
     return _with_weight(kept, F.lit(1.0 / rate))
 
@@ -91,7 +103,7 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
     """Keep rows at positions step, 2*step, ... (from 1) in ``order_by`` order; weight step.
 
     ``order_by`` must be an integer column that identifies a row up to exact
-    copies. Positions are computed without a global sort: distinct keys with
+    copies; rows where it is null come first. Positions are computed without a global sort: distinct keys with
     their copy counts are grouped into ordered key blocks of about
     ``block_keys`` keys (narrowed when keys crowd part of their range), the
     small table of block totals is prefix-summed, and a running count inside
@@ -107,9 +119,11 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
     # Key range and row count straight from the input: partial aggregation, no shuffle. The row
     # count bounds the number of distinct keys, which is all the block sizing needs.
     stats = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    if stats is None or stats["n"] == 0:
         return _with_weight(df.limit(0), F.lit(float(step)))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    lo = int(stats["lo"] if stats["lo"] is not None else 1) - 1  # the place of rows without a key
+    hi, n = int(stats["hi"] if stats["hi"] is not None else 1), int(stats["n"])
+    k = F.coalesce(k, F.lit(lo))
     n_blocks = max(1, math.ceil(n / block_keys))
     ensure_checkpoint_dir(df.sparkSession)
     while True:
@@ -117,7 +131,7 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
         block = F.floor((k - F.lit(lo)) / F.lit(width)).cast("long")
         # Rows (copies included) and approximate distinct keys per block, partially aggregated on the
         # scan; a small table, kept by a checkpoint for the checks below and the prefix sum.
-        totals = (df.select(block.alias("_blk"), k).groupBy("_blk")
+        totals = (df.select(block.alias("_blk"), order_by).groupBy("_blk")
                   .agg(F.count(F.lit(1)).alias("_bc"), F.approx_count_distinct(order_by).alias("_keys"))
                   .checkpoint(eager=True))
         fullest = totals.agg(F.max("_keys")).first()[0] or 0
@@ -130,8 +144,7 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
         "_off",
         F.coalesce(F.sum("_bc").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    # One row per non-empty block; broadcast only when that count is small enough (join_small).
-    positioned = join_small(blocked, offsets.select("_blk", "_off"), "_blk")
+    positioned = blocked.join(offsets.select("_blk", "_off"), "_blk")
     in_block = Window.partitionBy("_blk").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     positioned = positioned.withColumn("_end", F.col("_off") + F.sum("_c").over(in_block))
     take = (F.floor(F.col("_end") / step) - F.floor((F.col("_end") - F.col("_c")) / step)).cast("int")
@@ -188,7 +201,7 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
     ensure_checkpoint_dir(df.sparkSession)
     strata = _cols(by)
     cols = df.columns
-    work = df.withColumn("_h", uniform_hex(key, seed)).withColumn("_k", F.col(key))
+    work = df.withColumn("_h", uniform_hex(_row_key(df, key), seed)).withColumn("_k", F.col(key))
     if not strata:
         work = work.withColumn("_s", F.lit(0))
         strata_keys = ["_s"]
@@ -283,7 +296,7 @@ def _attach(work: DataFrame, cuts: DataFrame, strata_keys: list[str]) -> DataFra
     for i, s in enumerate(strata_keys):
         e = work[s].eqNullSafe(F.col(f"_cs_{i}"))
         cond = e if cond is None else cond & e
-    joined = join_small(work, c, cond, how="inner")
+    joined = work.join(c, cond)
     return joined.drop(*[f"_cs_{i}" for i in range(len(strata_keys))])
 
 

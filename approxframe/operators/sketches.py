@@ -41,6 +41,21 @@ def _shape_guard(name: str, lo: Column, hi: Column) -> Column:
     return F.when(lo != hi, F.raise_error(F.lit(f"sketches with different {name} cannot be merged")))
 
 
+def _of_shape(value: str, **shape: int) -> Column:
+    """A sketch's stored value; the query fails if the sketch was built with another shape or seed."""
+    same = F.lit(True)
+    for name, expected in shape.items():
+        same = same & (F.col(name) == F.lit(expected))
+    wanted = ", ".join(f"{n}={v}" for n, v in shape.items())
+    return F.when(same, F.col(value)).otherwise(
+        F.raise_error(F.lit(f"the sketch was not built with {wanted}")).cast("long")).alias(value)
+
+
+def _sized(sketch: DataFrame, rows: int, by) -> DataFrame:
+    """Broadcast a sketch whose shape bounds it to a few rows; leave others to the planner."""
+    return F.broadcast(sketch) if not _cols(by) and rows <= 1_000_000 else sketch
+
+
 # ----------------------------------------------------------------------------- HyperLogLog
 
 def hll_registers(df: DataFrame, item: str, by=None, m: int = 1024, seed: int = 42) -> DataFrame:
@@ -165,20 +180,24 @@ def cms_merge(*sketches: DataFrame, by=None) -> DataFrame:
 
 
 def cms_lookup(items: DataFrame, item: str, sketch: DataFrame, depth: int = 5, width: int = 2048,
-               seed: int = 42) -> DataFrame:
+               seed: int = 42, by=None) -> DataFrame:
     """Estimated frequency per distinct non-null item: the least of its ``depth``
     cells (an absent cell counts 0). Never too low when weights are non-negative.
 
-    The sketch has at most depth*width rows, so it is broadcast. The distinct
-    items are hash-partitioned once; the per-item minimum reuses that
-    partitioning.
+    With ``by`` both tables have those columns, and each item is looked up in its own group's
+    sketch. A sketch of another shape or seed fails the query.
     """
-    cells = sketch.select("row_index", "bucket", "total")
-    probes = (items.where(F.col(item).isNotNull()).select(F.col(item).alias("item")).distinct()
-              .select("item", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_index"))
+    keys = _cols(by)
+    cells = sketch.select(*[F.col(c).alias(f"_by_{c}") for c in keys], F.col("row_index").alias("_row"),
+                          F.col("bucket").alias("_cell"), _of_shape("total", depth=depth, width=width, seed=seed))
+    probes = (items.where(F.col(item).isNotNull()).select(*keys, F.col(item).alias("item")).distinct()
+              .select(*keys, "item", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row_index"))
               .withColumn("bucket", seeded_hash_mod(F.col("item"), width, seed, F.col("row_index")).cast("int")))
-    joined = probes.join(F.broadcast(cells), ["row_index", "bucket"], "left")
-    return joined.groupBy("item").agg(F.min(F.coalesce(F.col("total"), F.lit(0))).cast("long").alias("freq_est"))
+    same = (F.col("row_index") == F.col("_row")) & (F.col("bucket") == F.col("_cell"))
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    joined = probes.join(_sized(cells, depth * width, by), same, "left")
+    return joined.groupBy(*keys, "item").agg(F.min(F.coalesce(F.col("total"), F.lit(0))).cast("long").alias("freq_est"))
 
 
 # ----------------------------------------------------------------------------- Bloom filter
@@ -214,17 +233,23 @@ def bloom_merge(*filters: DataFrame, by=None) -> DataFrame:
 
 
 def bloom_lookup(df: DataFrame, item: str, bloom: DataFrame, m: int = 10_000, k: int = 3,
-                 seed: int = 42) -> Column | DataFrame:
+                 seed: int = 42, by=None) -> DataFrame:
     """Add ``might_contain`` to every row: true when all k bits of the item are set,
-    null for a null item. One broadcast hash join per hash function against the
-    word table (at most ceil(m/32) rows); rows are not shuffled."""
-    words = bloom.select("word", "bits")
+    null for a null item. One join per hash function against the word table, which has at
+    most ceil(m/32) rows per group. With ``by`` both tables have those columns, and each row is looked up
+    in its own group's filter. A filter of another shape or seed fails the query."""
+    keys = _cols(by)
+    words = bloom.select(*keys, "word", _of_shape("bits", m=m, k=k, seed=seed))
     out = df
     checks = []
     for i, p in enumerate(_bloom_positions(F.col(item), m, k, seed)):
         out = out.withColumn(f"_p{i}", p)
-        w = words.select(F.col("word").alias(f"_w{i}"), F.col("bits").alias(f"_b{i}"))
-        out = out.join(F.broadcast(w), (F.col(f"_p{i}") / 32).cast("int") == F.col(f"_w{i}"), "left")
+        w = words.select(F.col("word").alias(f"_w{i}"), F.col("bits").alias(f"_b{i}"),
+                         *[F.col(c).alias(f"_by{i}_{c}") for c in keys])
+        same = (F.col(f"_p{i}") / 32).cast("int") == F.col(f"_w{i}")
+        for c in keys:
+            same = same & F.col(c).eqNullSafe(F.col(f"_by{i}_{c}"))
+        out = out.join(_sized(w, m // 32 + 1, by), same, "left").drop(*[f"_by{i}_{c}" for c in keys])
         checks.append(F.coalesce(
             F.expr(f"shiftright(_b{i}, cast(_p{i} % 32 AS INT)) & 1") == 1,
             F.lit(False)))
@@ -236,9 +261,11 @@ def bloom_lookup(df: DataFrame, item: str, bloom: DataFrame, m: int = 10_000, k:
     return out.withColumn("might_contain", flag).drop(*drop)
 
 
-def bloom_fill(bloom: DataFrame, m: int = 10_000, k: int = 3) -> DataFrame:
-    """Set bits, fill ratio and predicted false-positive rate fill^k (0 for an empty filter)."""
+def bloom_fill(bloom: DataFrame, m: int = 10_000, k: int = 3, by=None) -> DataFrame:
+    """Set bits, fill ratio and predicted false-positive rate fill^k (0 for an empty filter), overall or
+    per group. A filter of another shape fails the query."""
+    keys = _cols(by)
     set_bits = F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).cast("long")
-    g = bloom.agg(set_bits.alias("set_bits"))
+    g = bloom.select(*keys, _of_shape("bits", m=m, k=k)).groupBy(*keys).agg(set_bits.alias("set_bits"))
     fill = F.col("set_bits") / F.lit(float(m))
-    return g.select("set_bits", fill.alias("fill"), F.pow(fill, F.lit(float(k))).alias("fpr_est"))
+    return g.select(*keys, "set_bits", fill.alias("fill"), F.pow(fill, F.lit(float(k))).alias("fpr_est"))

@@ -23,8 +23,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from approxframe.operators.joins import join_small
 from approxframe.operators.timeutil import MICROS_PER_SECOND, micros
+from approxframe.session import ensure_checkpoint_dir
 
 # Time blocks per histogram window for the prefix sum of newer weight.
 HISTOGRAM_BLOCKS = 64
@@ -79,7 +79,9 @@ def histogram(events: DataFrame, ts: str, key: str, weight: str, as_of: dt.datet
     hi = F.timestamp_micros(F.lit(micros(as_of)))
     lo = F.timestamp_micros(F.lit(micros(as_of) - int(window_seconds) * MICROS_PER_SECOND))
     recent = events.where((F.col(ts) >= lo) & (F.col(ts) <= hi))
-    per_t = recent.groupBy(key, ts).agg(F.sum(weight).alias("_wt"))
+    # A small table that the steps below read several times: summed once, then kept.
+    ensure_checkpoint_dir(events.sparkSession)
+    per_t = recent.groupBy(key, ts).agg(F.sum(weight).alias("_wt")).checkpoint()
     # c(t) as a block prefix sum: the window is cut into HISTOGRAM_BLOCKS time blocks; the weight of
     # strictly newer blocks comes from a per-key table of block totals (a few rows per key), and only
     # the times inside one block are ordered together, so a hot key is spread over its blocks.
@@ -91,7 +93,7 @@ def histogram(events: DataFrame, ts: str, key: str, weight: str, as_of: dt.datet
     blocks = (per_t.groupBy(key, "_blk").agg(F.sum("_wt").alias("_bt"))
               .withColumn("_after", F.coalesce(F.sum("_bt").over(newer_blocks), F.lit(0)))
               .select(F.col(key).alias("_bk"), F.col("_blk").alias("_bb"), "_after"))
-    per_t = join_small(per_t, blocks, per_t[key].eqNullSafe(F.col("_bk")) & (per_t["_blk"] == F.col("_bb")))
+    per_t = per_t.join(blocks, per_t[key].eqNullSafe(F.col("_bk")) & (per_t["_blk"] == F.col("_bb")))
     newer = Window.partitionBy(key, "_blk").orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, -1)
     c = F.col("_after") + F.coalesce(F.sum("_wt").over(newer), F.lit(0))
     bucket = F.when(c <= 0, F.lit(-1)).otherwise(

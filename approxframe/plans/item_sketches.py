@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from approxframe.functions.hashing import hash_sql
 from approxframe.operators import sketches
 from approxframe.operators.timeutil import micros, utc_day
+from approxframe.plans.daily import replace_days, stored_days
 from approxframe.session import work_dir
 from approxframe.sources.tables import read_table
 
@@ -63,15 +64,13 @@ def daily_distinct_estimates(spark: SparkSession, hits: DataFrame, store_dir: st
     One sketch per day and source is stored (partitioned by day); the period
     estimate merges the stored daily sketches, so no day is rescanned.
     """
-    daily = sketches.hll_registers(hits.select(utc_day("seen_at").alias("day"), "source", "item"), "item",
-                                   by=["day", "source"], m=HLL_M, seed=SEED)
+    day_hits = hits.select(utc_day("seen_at").alias("day"), "source", "item")
+    daily = sketches.native_distinct_sketch(day_hits, "item", by=["day", "source"], lg_config_k=HLL_M.bit_length() - 1)
     path = f"{store_dir.rstrip('/')}/hll_daily"
-    # a day's sketch holds at most sources x m registers, so each day is written by one task
-    (daily.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
-    per_day = sketches.hll_estimate(stored, by=["day", "source"])
-    period = sketches.hll_estimate(sketches.hll_merge(stored.drop("day"), by="source"), by="source")
+    replace_days(daily, day_hits, path)
+    stored = stored_days(spark, path).withColumn("day", F.col("day").cast("date"))
+    per_day = sketches.native_distinct_estimate(stored, by=["day", "source"])
+    period = sketches.native_distinct_estimate(sketches.native_distinct_merge(stored, by="source"), by="source")
     return per_day.select("day", "source", "distinct_est").unionByName(
         period.select(F.lit(None).cast("date").alias("day"), "source", "distinct_est"))
 
@@ -142,17 +141,6 @@ SELECT {keys}, CASE WHEN raw <= 2.5 * 1024.0 AND empty > 0 THEN 1024.0 * ln(1024
        AS distinct_est FROM e"""
 
 
-_DAILY_REGISTERS_SQL = f"""
-WITH h AS (SELECT (seen_at AT TIME ZONE 'UTC')::DATE AS day, source, {_H0} AS h FROM item_hits WHERE item IS NOT NULL),
-r AS (SELECT day, source, (h >> 50)::INTEGER AS bucket, h & 1125899906842623 AS w FROM h)
-SELECT day, source, bucket, max(CASE WHEN w = 0 THEN 51 ELSE 51 - length(bin(w)) END)::INTEGER AS rank
-FROM r GROUP BY day, source, bucket"""
-DAILY_DISTINCT_ESTIMATES_SQL = f"""
-{_estimates_sql(_DAILY_REGISTERS_SQL, "day, source")}
-UNION ALL
-SELECT NULL::DATE AS day, * FROM ({_estimates_sql(SOURCE_REGISTERS_SQL, "source")})"""
-
-
 # ---------------------------------------------------------------- frequencies
 
 def item_frequency_sketch(hits: DataFrame) -> DataFrame:
@@ -314,10 +302,9 @@ def upsert_daily_sketches(spark: SparkSession, hits: DataFrame, store_dir: str)
                                          F.current_timestamp().alias("merged_at"))
     # A day's sketch has a fixed upper size (cells, words), so each day is written by one task.
     for df, name in ((daily_cms, "cms_daily"), (daily_bloom, "bloom_daily"), (ledger, "merged_days")):
-        (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{base}/{name}"))
-    stored_cms = spark.read.parquet(f"{base}/cms_daily").drop("day")
-    stored_bloom = spark.read.parquet(f"{base}/bloom_daily").drop("day")
+        replace_days(df, day_hits, f"{base}/{name}")
+    stored_cms = stored_days(spark, f"{base}/cms_daily").drop("day")
+    stored_bloom = stored_days(spark, f"{base}/bloom_daily").drop("day")
     sketches.cms_merge(stored_cms).write.mode("overwrite").parquet(f"{base}/cms")
     sketches.bloom_merge(stored_bloom).write.mode("overwrite").parquet(f"{base}/bloom")
     return spark.read.parquet(f"{base}/cms")

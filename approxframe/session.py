@@ -20,7 +20,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def local_session(app_name: str = "approxframe", cores: int | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A local session tuned for small data: AQE on, UTC clock, no web UI."""
-    n = cores or int(os.environ.get("BENCH_CPUS", "8"))
+    n = cores or os.cpu_count() or 1
     builder = (
         SparkSession.builder.master(f"local[{n}]")
         .appName(app_name)
@@ -79,7 +79,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

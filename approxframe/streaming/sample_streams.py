@@ -61,8 +61,7 @@ def _merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_i
             F.coalesce(old[by], counts[by]).alias(by),
             (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).cast("long").alias(SEEN))
     kept = sampling.smallest_per_stratum(candidates, by, key, seed, size=size).select(*cols)
-    # one row per stratum present: small, and joined null-safely on the stratum
-    seen = F.broadcast(seen.withColumnRenamed(by, "_stratum"))
+    seen = seen.withColumnRenamed(by, "_stratum")
     version = kept.join(seen, kept[by].eqNullSafe(F.col("_stratum"))).drop("_stratum")
     write_version(version, state_path, batch_id)
 
