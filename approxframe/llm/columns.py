@@ -5,13 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from approxframe.session import ensure_checkpoint_dir
 
 
+BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Let Python workers get texts in batches of about 4 MB instead of Spark's default of 64 MB.
+
+    A size that the session was given is left as it is.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_KEY) == "67108864b":
+        conf.set(BATCH_KEY, "4m")
+
+
 def text_function(function: Callable[[str], tuple], schema: str):
     """A column function that applies ``function`` to every whole text and returns a struct.
 
@@ -19,6 +32,7 @@ def text_function(function: Callable[[str], tuple], schema: str):
     columns of any name are left alone. Spark evaluates the function once per row,
     even where a later filter uses its result.
     """
+    use_small_batches()
     fields = StructType.fromDDL(schema).names
 
     @F.pandas_udf(schema)
@@ -30,6 +44,7 @@ def text_function(function: Callable[[str], tuple], schema: str):
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared checkpoint folder, so that later steps and lost executors reread it."""
+    use_small_batches()
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from approxframe.llm.columns import free_name
+from approxframe.llm.columns import free_name, use_small_batches
 
 #: A-Z to a-z, and every ASCII character but letters and digits to a space.
 _TO_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).translate(
@@ -170,6 +170,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, column: str, text
     words or id match nothing. The driver and the tasks hold one block of about ``block_chars``
     benchmark characters at a time.
     """
+    use_small_batches()
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // block_chars) or 1

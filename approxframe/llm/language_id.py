@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from approxframe.llm.columns import checkpointed
+from approxframe.llm.columns import checkpointed, use_small_batches
 
 #: Three-letter sequences are counted in this many hash buckets.
 BUCKETS = 1 << 15
@@ -61,6 +61,7 @@ def fit_text_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> t
             used = np.flatnonzero(total)
             yield pd.DataFrame({"lang": value, "bucket": used, "n": total[used]})
 
+    use_small_batches()
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     counts = known.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     rows = counts.toPandas()

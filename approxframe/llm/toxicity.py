@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from approxframe.llm.columns import checkpointed, free_name, text_function
+from approxframe.llm.columns import checkpointed, free_name, text_function, use_small_batches
 
 #: Letters that digits and signs stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -112,6 +112,7 @@ def letter_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are lower-cased and padded with spaces; letters outside a-z count as spaces, so
     there are at most 27 ** 3 rows.
     """
+    use_small_batches()
     table = np.zeros(256, dtype=np.int64)
     table[[ord(c) for c in LETTERS]] = table[[ord(c.upper()) for c in LETTERS]] = np.arange(1, 27)
 
