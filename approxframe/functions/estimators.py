@@ -4,7 +4,8 @@ COUNT counts rows (a named measure does not change that); SUM, AVG, MIN and
 MAX use only cells that have a number and give 0.0 when there is none, so a
 global aggregate always has a value. Estimates follow Horvitz-Thompson:
 COUNT and SUM add up weights, AVG is the weighted mean (the plain mean when
-weights are equal), MIN and MAX are the sample's own extremes.
+weights are equal), MIN and MAX are the sample's own extremes. With
+``empty=None`` an aggregate without any number is null instead of 0.0.
 """
 
 from __future__ import annotations
@@ -36,25 +37,29 @@ def est_count(weight=WEIGHT) -> Column:
     return F.coalesce(F.sum(w), F.lit(0.0))
 
 
-def est_sum(x: Column, weight=WEIGHT) -> Column:
+def _or_empty(value: Column, empty: float | None) -> Column:
+    return value if empty is None else F.coalesce(value, F.lit(empty))
+
+
+def est_sum(x: Column, weight=WEIGHT, empty: float | None = 0.0) -> Column:
     w = _w(weight)
     term = x if w is None else x * w
-    return F.coalesce(F.sum(term), F.lit(0.0))
+    return _or_empty(F.sum(term), empty)
 
 
-def est_avg(x: Column, weight=WEIGHT) -> Column:
+def est_avg(x: Column, weight=WEIGHT, empty: float | None = 0.0) -> Column:
     w = _w(weight)
     if w is None:
-        return F.coalesce(F.avg(x), F.lit(0.0))
-    return F.coalesce(F.try_divide(F.sum(x * w), F.sum(F.when(x.isNotNull(), w))), F.lit(0.0))
+        return _or_empty(F.avg(x), empty)
+    return _or_empty(F.try_divide(F.sum(x * w), F.sum(F.when(x.isNotNull(), w))), empty)
 
 
-def est_min(x: Column) -> Column:
-    return F.coalesce(F.min(x), F.lit(0.0))
+def est_min(x: Column, empty: float | None = 0.0) -> Column:
+    return _or_empty(F.min(x), empty)
 
 
-def est_max(x: Column) -> Column:
-    return F.coalesce(F.max(x), F.lit(0.0))
+def est_max(x: Column, empty: float | None = 0.0) -> Column:
+    return _or_empty(F.max(x), empty)
 
 
 def relative_error(estimate: Column, exact: Column) -> Column:

@@ -261,6 +261,22 @@ def bloom_lookup(df: DataFrame, item: str, bloom: DataFrame, m: int = 10_000, k:
     return out.withColumn("might_contain", flag).drop(*drop)
 
 
+def bloom_groups(df: DataFrame, item: str, bloom: DataFrame, by, m: int = 10_000, k: int = 3,
+                 seed: int = 42) -> DataFrame:
+    """Every distinct non-null item with each group whose filter may contain it: ``(item, by...)``.
+
+    An item's k positions are joined with the set bits of all groups at once, so groups need not be
+    listed. A filter of another shape or seed fails the query.
+    """
+    keys = _cols(by)
+    words = bloom.select(*keys, F.col("word").alias("_word"), _of_shape("bits", m=m, k=k, seed=seed))
+    asked = (df.where(F.col(item).isNotNull()).select(F.col(item).alias("item")).distinct()
+             .select("item", F.explode(F.array(*_bloom_positions(F.col("item"), m, k, seed))).alias("_p")))
+    is_set = F.expr("shiftright(bits, cast(_p % 32 AS INT)) & 1") == 1
+    hits = asked.join(words, (F.col("_p") / 32).cast("int") == F.col("_word")).where(is_set)
+    return hits.groupBy("item", *keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == k).drop("_n")
+
+
 def bloom_fill(bloom: DataFrame, m: int = 10_000, k: int = 3, by=None) -> DataFrame:
     """Set bits, fill ratio and predicted false-positive rate fill^k (0 for an empty filter), overall or
     per group. A filter of another shape fails the query."""

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["readings", "raw_lines", "kv_rows", "tally_events", "item_hits", "probes", "orders"]
+TABLES = ["readings", "raw_lines", "kv_rows", "tally_events", "item_hits", "probes", "orders", "lineitem", "customer",
+          "nation", "meter_reports"]
 _BASE_MTIME = 1_767_225_600
 
 
