@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from approxframe.operators import windows
+from approxframe.operators.breaches import limit_breaches
 from approxframe.operators.timeutil import MICROS_PER_SECOND, floor_div, micros, utc_day
 from approxframe.sources.tables import read_table
 
@@ -43,6 +44,15 @@ def trailing_ten_minutes(tally: DataFrame) -> DataFrame:
         "event_id", "stream_key", "event_ts", "trailing_total")
 
 
+def hourly_limit_breaches(tally: DataFrame, limit: int = 1000) -> DataFrame:
+    """Every period in which a key's weight over the last hour was above ``limit``, with its peak."""
+    return limit_breaches(counted_events(tally), "event_ts", "stream_key", "weight", HOUR, limit)
+
+
+def hourly_limit_breaches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_limit_breaches(_events(spark, tables_dir))
+
+
 def hour_histogram(tally: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per key, the last hour before ``as_of`` in logarithmic buckets (1% error)."""
     cut_lo = F.timestamp_micros(F.lit(micros(as_of) - HOUR * MICROS_PER_SECOND))
