@@ -3,10 +3,12 @@
 A passage may begin and end anywhere in a line, so texts are wrapped anew: every word begins a line of
 ``line_words`` words. Of each ``window`` consecutive lines the one with the smallest hash is selected. Two
 texts that share ``line_words + window - 1`` words then always share a selected line, though only about one
-line in ``window / 2`` is stored. Selected lines are joined with the first document that has them, matches
-are extended word by word in both directions, and every later copy of a passage is cut out.
+line in ``window / 2`` is stored. A line that occurs once rules out all passages that it was selected for. For
+the others, these passages together are a stretch of text, and later copies of a stretch are cut whole. Where one line stands in
+different stretches, each passage in the first copy of every stretch is looked up on its own, so that
+a copy is found whichever of the earlier documents has it.
 
-Shuffles carry hashes and places. A line shared by a third of all documents is one row after
+Shuffles carry hashes. A line or passage shared by a third of all documents is one row after
 partial aggregation, and joins against it can be split by Spark.
 """
 
@@ -16,12 +18,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from approxframe.llm.columns import checkpointed, free_name
 
 LINE_WORDS, WINDOW = 26, 25
+PASSAGE_WORDS = LINE_WORDS + WINDOW - 1
 #: Texts are hashed together in shares of about this size, to spare work for each text.
 SHARE_CHARS = 200_000
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -67,6 +70,16 @@ def _sliding(values: np.ndarray, size: int, choose) -> np.ndarray:
     return values
 
 
+def _window_lines(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per word: the last line of its text, the hash of its line, and the smallest hash in the window it begins."""
+    total = len(words)
+    last = np.repeat(bounds[1:], np.diff(bounds)) - LINE_WORDS
+    starts = np.flatnonzero(np.arange(total) <= last)
+    hashes = np.full(total + 2 * WINDOW, _LAST)
+    hashes[starts] = _stretch_hashes(words, starts, starts + LINE_WORDS).view(np.int64)
+    return last, hashes, _sliding(hashes, WINDOW, np.minimum)[:total]
+
+
 def selected_lines(words: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the selected lines of texts whose words stand one after the other in ``words``.
 
@@ -77,11 +90,8 @@ def selected_lines(words: np.ndarray, begins: np.ndarray | None = None) -> tuple
     """
     total = len(words)
     bounds = np.append([0] if begins is None else begins, total)
-    last = np.repeat(bounds[1:], np.diff(bounds)) - LINE_WORDS  # the last line of each word's text
+    last, hashes, least = _window_lines(words, bounds)
     starts = np.flatnonzero(np.arange(total) <= last)
-    hashes = np.full(total + 2 * WINDOW, _LAST)
-    hashes[starts] = _stretch_hashes(words, starts, starts + LINE_WORDS).view(np.int64)
-    least = _sliding(hashes, WINDOW, np.minimum)[:total]
     whole = np.arange(total) + WINDOW - 1 <= last
     whole[bounds[:-1][np.diff(bounds) >= LINE_WORDS]] = True
     chosen = np.full(total + WINDOW - 1, -_LAST)
@@ -100,100 +110,126 @@ def selected_lines(words: np.ndarray, begins: np.ndarray | None = None) -> tuple
     return places, found
 
 
+def passages(words: np.ndarray, begins: np.ndarray | None = None,
+             lines: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all passages of ``PASSAGE_WORDS`` words, or of those whose selected line is in ``lines``."""
+    bounds = np.append([0] if begins is None else begins, len(words))
+    if lines is None:
+        ends = np.repeat(bounds[1:], np.diff(bounds))
+        places = np.flatnonzero(np.arange(len(words)) + PASSAGE_WORDS <= ends)
+    else:
+        last, _, least = _window_lines(words, bounds)
+        places = np.flatnonzero((np.arange(len(words)) + WINDOW - 1 <= last) & np.isin(least, lines))
+    return places, _stretch_hashes(words, places, places + PASSAGE_WORDS).view(np.int64)
+
+
 def _encoded(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass")
 
 
-def _line_table(docs: DataFrame, id_type: str) -> DataFrame:
-    """The selected lines of all documents: ``(id, number, hash, again)``, ``again`` for repeats within one text."""
+def _shares(batch: pd.DataFrame):
+    """Rows whose texts are hashed together, with the hashes of all their words and the first word of each text."""
+    size = batch["text"].str.len().cumsum() // SHARE_CHARS
+    for _, share in batch.groupby(size, sort=False):
+        texts = [_encoded(t) for t in share["text"]]
+        starts, words = words_of(b"\n".join(texts))
+        yield share, words, np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
+
+
+def stretches(words: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """All passages, in stretches that have one selected line: first and last passage, hash of the line, hash of the text."""
+    bounds = np.append([0] if begins is None else begins, len(words))
+    last, hashes, least = _window_lines(words, bounds)
+    whole = np.arange(len(words)) + WINDOW - 1 <= last
+    new = whole.copy()
+    new[1:] &= ~whole[:-1] | (least[1:] != least[:-1]) | (hashes[:len(words)][:-1] == least[:-1])
+    firsts = np.flatnonzero(new)
+    ends = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True)[:len(words)])
+    return firsts, ends, least[firsts], _stretch_hashes(words, firsts, ends + PASSAGE_WORDS).view(np.int64)
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """Hashes of the selected lines that occur more than once."""
     def select(batches):
         for batch in batches:
-            batch = batch.dropna()
-            size = batch["text"].str.len().cumsum() // SHARE_CHARS
-            for _, share in batch.groupby(size, sort=False):
-                texts = [_encoded(t) for t in share["text"]]
-                starts, words = words_of(b"\n".join(texts))
-                begins = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
-                places, hashes = selected_lines(words, begins)
-                owner = np.searchsorted(begins, places, side="right") - 1
-                first = np.searchsorted(owner, np.arange(len(texts)))
-                lines = pd.DataFrame({"id": share["id"].to_numpy()[owner], "number": np.arange(len(owner)) - first[owner],
-                                      "hash": hashes, "owner": owner})
-                lines["again"] = lines.duplicated(["owner", "hash"])
-                yield lines.drop(columns="owner")
-
-    return docs.mapInPandas(select, f"id {id_type}, number int, hash long, again boolean")
-
-
-def repeated_lines(docs: DataFrame, id_type: str) -> DataFrame:
-    """Selected lines that an earlier document, or an earlier part of the same text, has too.
-
-    Rows are ``(id, number, hash, first, edge)``: ``first`` is the smallest id with the line, and ``edge``
-    says that the selected line before or after it in the document is not repeated.
-    """
-    lines = _line_table(docs, id_type)
-    firsts = lines.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    firsts = checkpointed(firsts)  # apart from the grouping, Spark can split the join of a very frequent line
-    later = lines.join(firsts, "hash").where("id > first or again")
-    order = Window.partitionBy("id").orderBy("number")
-    inside = (F.lag("number").over(order) == F.col("number") - 1) & (F.lead("number").over(order) == F.col("number") + 1)
-    return later.select("id", "number", "hash", "first", (~F.coalesce(inside, F.lit(False))).alias("edge"))
+            for _, words, begins in _shares(batch.dropna()):
+                yield pd.DataFrame({"line": selected_lines(words, begins)[1]})
 
+    return docs.mapInPandas(select, "line long").groupBy("line").count().where("count > 1").select("line")
 
-def _surroundings(docs: DataFrame, id: str, text: str, edges: DataFrame) -> DataFrame:
-    """The word hashes before and after each line in the document that has it first.
+
+def _stretch_table(docs: DataFrame, id_type: str) -> DataFrame:
+    """The stretches of all documents: ``(id, line, hash, again)``, ``again`` for lines that the text had before."""
+    def select(batches):
+        for batch in batches:
+            for share, words, begins in _shares(batch.dropna()):
+                firsts, _, lines, hashes = stretches(words, begins)
+                owner = np.searchsorted(begins, firsts, side="right") - 1
+                found = pd.DataFrame({"id": share["id"].to_numpy()[owner], "line": lines, "hash": hashes, "owner": owner})
+                found["again"] = found.duplicated(["owner", "line"])
+                yield found.drop_duplicates(["owner", "hash", "again"]).drop(columns="owner")
+
+    return docs.mapInPandas(select, f"id {id_type}, line long, hash long, again boolean")
+
+
+def _passage_table(docs: DataFrame, id: str, text: str, wanted: DataFrame, id_type: str) -> DataFrame:
+    """The passages that the ``wanted`` lines ``(first, line)`` were selected for: ``(id, passages)``, a row for each text.
 
     The join reads ``docs`` as the final one does, so that Spark can shuffle the texts once for both.
     """
-    wanted = edges.select("first", "hash").distinct().groupBy("first").agg(F.collect_list("hash").alias("wanted"))
+    wanted = wanted.groupBy("first").agg(F.collect_set("line").alias("lines"))
 
-    def cut(batches):
+    def select(batches):
         for batch in batches:
-            rows = []
-            for text, wanted_hashes in zip(batch["text"], batch["wanted"]):
-                _, words = words_of(_encoded(text or ""))
-                places, hashes = selected_lines(words)
-                place = dict(zip(hashes[::-1].tolist(), places[::-1].tolist()))
-                for h in map(int, wanted_hashes):
-                    if h in place:
-                        at = place[h]
-                        rows.append((h, words[max(0, at - WINDOW):at].tobytes(),
-                                     words[at + LINE_WORDS:at + LINE_WORDS + WINDOW].tobytes()))
-            yield pd.DataFrame(rows, columns=["hash", "before", "after"])
-
-    return (docs.join(wanted, docs[id] == wanted["first"]).select(docs[text].alias("text"), "wanted").mapInPandas(cut, "hash long, before binary, after binary")
-            .dropDuplicates(["hash"]))
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """How many leading values of both are equal."""
-    size = min(len(a), len(b))
-    differs = a[:size] != b[:size]
-    return int(differs.argmax()) if differs.any() else size
-
-
-def cut_passages(text: str, matches: list, least_words: int) -> tuple[str, list[int], int]:
-    """The text without its repeated passages, their character spans as a flat list, and the words removed."""
+            for share, words, begins in _shares(batch.dropna()):
+                places, hashes = passages(words, begins, np.unique(np.concatenate(share["lines"].to_list())))
+                parts = np.split(hashes, np.searchsorted(places, begins[1:]))
+                yield pd.DataFrame({"id": share["id"].to_numpy(), "passages": [np.unique(p) for p in parts]})
+
+    return (docs.join(wanted, docs[id] == wanted["first"]).select(F.col("first").alias("id"), docs[text].alias("text"), "lines")
+            .mapInPandas(select, f"id {id_type}, passages array<long>"))
+
+
+def repeated_passages(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """Hashes of each document's stretches and passages that a document with a smaller id has too: ``(id, hashes)``.
+
+    A text that may only repeat itself has a row without hashes.
+    """
+    id_type = docs.schema[id].dataType.simpleString()
+    small = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    # Tables of distinct hashes are stored: apart from the grouping, Spark can split the join of a very frequent one.
+    found = checkpointed(_stretch_table(small, id_type).join(checkpointed(_repeated_lines(small)), "line"))
+    distinct = checkpointed(found.groupBy("hash").agg(F.min("id").alias("first"), F.min("line").alias("line")))
+    copies = found.join(distinct.select("hash", "first"), "hash").where("id > first").select("id", "hash")
+
+    varied = checkpointed(distinct.groupBy("line").count().where("count > 1").select("line"))
+    table = checkpointed(_passage_table(docs, id, text, distinct.join(varied, "line"), id_type))
+    every = table.select("id", F.explode("passages").alias("hash"))
+    firsts = checkpointed(every.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                          .where("first < last").drop("last"))
+    parts = every.join(firsts, "hash").where("id > first").select("id", "hash")
+    alone = found.where("again").select("id", F.lit(None).cast("long").alias("hash"))
+    return copies.union(parts).union(alone).groupBy("id").agg(F.collect_list("hash").alias("hashes"))
+
+
+def cut_passages(text: str, earlier: np.ndarray) -> tuple[str, list[int], int]:
+    """The text without its repeated passages, their character spans as a flat list, and the words removed.
+
+    ``earlier`` has the hashes of stretches and passages to cut wherever they stand; other passages are cut from
+    their second place on.
+    """
     data = _encoded(text)
     begins, words = words_of(data)
-    places, _ = selected_lines(words)
-    stretches: list[list[int]] = []
-    for match in sorted(matches, key=lambda m: m["number"]):
-        start = int(places[match["number"]])
-        end = start + LINE_WORDS
-        if match["before"] is not None:
-            before = np.frombuffer(match["before"], dtype=np.uint64)
-            after = np.frombuffer(match["after"], dtype=np.uint64)
-            end += _common(words[end:end + WINDOW], after)
-            start -= _common(words[max(0, start - WINDOW):start][::-1], before[::-1])
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1] = [min(start, stretches[-1][0]), max(end, stretches[-1][1])]
-        else:
-            stretches.append([start, end])
+    places, hashes = passages(words)
+    cut = np.isin(hashes, earlier) | pd.Series(hashes).duplicated().to_numpy()
+    firsts, ends, _, whole = stretches(words)
+    cut |= np.repeat(np.isin(whole, earlier), ends - firsts + 1)
+    places = places[cut]
+    breaks = np.flatnonzero(np.diff(places) > PASSAGE_WORDS)
     begins = [*begins.tolist(), len(data)]
     kept, spans, at, chars, removed = [], [], 0, 0, 0
-    for start, end in stretches:
-        if end - start >= least_words:
+    if len(places):
+        for start, end in zip(places[np.r_[0, breaks + 1]].tolist(), (places[np.r_[breaks, -1]] + PASSAGE_WORDS).tolist()):
             before, inside = data[at:begins[start]], data[begins[start]:begins[end]]
             kept.append(before)
             first = chars + len(before.decode("utf-8", "surrogatepass"))
@@ -213,22 +249,16 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     id or text are left alone and are nobody's source. Rows that share an id count as
     one document: only repeats within each are cut.
     """
-    id_type = docs.schema[id].dataType.simpleString()
-    least = LINE_WORDS + WINDOW - 1
     named = docs.where(F.col(id).isNotNull())
-    small = named.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    repeated = checkpointed(repeated_lines(small, id_type))
-    around = _surroundings(named, id, text, repeated.where("edge"))
-    matches = (repeated.join(around, "hash", "left").groupBy("id")
-               .agg(F.collect_list(F.struct("number", "before", "after")).alias("matches")))
+    matches = repeated_passages(named, id, text)
 
     @F.pandas_udf("text string, spans array<int>, words int")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [(t, [], 0) if m is None or t is None else cut_passages(t, list(m), least) for t, m in zip(texts, found)]
+        rows = [(t, [], 0) if m is None or t is None else cut_passages(t, m) for t, m in zip(texts, found)]
         return pd.DataFrame(rows, columns=["text", "spans", "words"])
 
     key, result = free_name(docs, "match_id"), free_name(docs, "cut_text")
-    matches = matches.withColumnsRenamed({"id": key, "matches": f"{key}_matches"})
+    matches = matches.withColumnsRenamed({"id": key, "hashes": f"{key}_matches"})
     done = (named.join(matches, F.col(id) == F.col(key), "left")
             .withColumn(result, cut.asNondeterministic()(F.col(text), F.col(f"{key}_matches"))))
     nothing = F.struct(F.col(text).alias("text"), F.array().cast("array<int>").alias("spans"), F.lit(0).alias("words"))

@@ -102,6 +102,37 @@ def test_repeated_passages_are_cut_from_later_texts(spark):
             assert found[i].text == text
 
 
+def test_passages_are_cut_whichever_earlier_text_has_them(spark):
+    texts = {0: prose(300, 80)}
+    for i in range(1, 61, 3):
+        notice, more = prose(i + 1000, 49), prose(i + 2000, 5)
+        texts |= {i: f"{prose(i + 3000, 30)} {notice} {prose(i + 4000, 30)}"}
+        texts |= {j: f"{prose(j + 3000, 30)} {notice} {more} {prose(j + 4000, 30)}" for j in (i + 1, i + 2)}
+    # Two halves of 30 words from different texts are no passage that an earlier text has.
+    texts |= {70: " ".join([*texts[1].split()[:30], *texts[4].split()[:30]])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.cut["words"] for r in line_dedup.drop_repeated_passages(docs, report="cut").collect()}
+    assert found == {i: 54 if i % 3 == 0 and 0 < i < 61 else 0 for i in texts}
+
+
+def test_cut_passages_equal_brute_force(spark):
+    rng = random.Random(12)
+    parts = [prose(i + 5000, rng.randint(20, 70)) for i in range(12)]
+    texts = {i: " ".join(rng.choice(parts) if rng.random() < 0.7 else prose(i + 6000, 25) for _ in range(rng.randint(1, 6)))
+             for i in range(150)} | {150: "a b c " * 40}
+    seen, kept = set(), {}
+    for i, text in texts.items():
+        words, cut = text.split(), set()
+        for at in range(len(words) - 49):
+            passage = tuple(words[at:at + 50])
+            if passage in seen:
+                cut.update(range(at, at + 50))
+            seen.add(passage)
+        kept[i] = [w for at, w in enumerate(words) if at not in cut]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in line_dedup.drop_repeated_passages(docs).collect()} == kept
+
+
 def test_toxic_words_are_found_behind_disguises(spark):
     # Made-up words stand for insults.
     rng = random.Random(1)
