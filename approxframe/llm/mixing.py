@@ -3,13 +3,17 @@
 Each source is cut into blocks of documents. A source with weight w has the release time ``floor(i / w)``
 and the deadline ``ceil((i + 1) / w)`` for its block i, as in proportionate-fair scheduling, and each slot goes to the
 released block with the earliest deadline. At any slot every source has then had its share of the slots to within
-less than one block. With weights in whole parts the schedule repeats, so one period, however large the table,
-places every block by arithmetic. When a source runs out, the others go on with their weights in proportion.
+less than one block. Weights are whole parts of a number so large that rounding them does not show. Where they have a
+short common period, such as 7 to 3, the schedule repeats and one period places every block by arithmetic; otherwise
+it is as long as the mixture, with one number per block. When a source runs out, the others go on with their weights
+in proportion.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,10 +39,13 @@ def whole_parts(weights: dict[str, float], parts: int) -> dict[str, int]:
     return out
 
 
-def fair_period(parts: dict[str, int]) -> dict[str, np.ndarray]:
-    """The slots of each source in one period of ``sum(parts)`` slots, earliest deadline first."""
+def fair_period(parts: dict[str, int], blocks: dict[str, int] | None = None) -> dict[str, np.ndarray]:
+    """The slots of each source in one period of ``sum(parts)`` slots, earliest deadline first.
+
+    With ``blocks`` the period ends early, with the last block of the first source that runs out.
+    """
     period = sum(parts.values())
-    slots: dict[str, list[int]] = {s: [] for s in parts}
+    slots = {s: array("q") for s in parts}
     waiting = [(0, s) for s in sorted(parts)]
     ready: list[tuple[int, str]] = []
     for slot in range(period):
@@ -47,9 +54,11 @@ def fair_period(parts: dict[str, int]) -> dict[str, np.ndarray]:
             heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // parts[source]), source))
         source = heapq.heappop(ready)[1]
         slots[source].append(slot)
+        if blocks and len(slots[source]) == blocks[source]:
+            break
         if len(slots[source]) < parts[source]:
             heapq.heappush(waiting, (len(slots[source]) * period // parts[source], source))
-    return {s: np.array(x) for s, x in slots.items()}
+    return {s: np.array(x, dtype=np.int64) for s, x in slots.items()}
 
 
 @dataclass(frozen=True)
@@ -67,11 +76,14 @@ def schedule(blocks: dict[str, int], weights: dict[str, float], parts: int) -> l
     phases, start = [], 0
     done = {s: 0 for s in blocks}
     while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        slots = fair_period(whole_parts({s: weights[s] for s in left}, max(parts, 10 * len(left))))
+        shares = whole_parts({s: weights[s] for s in left}, max(parts, 10 * len(left)))
+        common = math.gcd(*shares.values())
+        slots = fair_period({s: n // common for s, n in shares.items()}, left)
+        slots = {s: x for s, x in slots.items() if len(x)}
         period = sum(map(len, slots.values()))
         phases.append(Phase(start, period, {s: done[s] for s in left}, slots))
-        length = 1 + min((n - 1) // len(slots[s]) * period + int(slots[s][(n - 1) % len(slots[s])]) for s, n in left.items())
-        for s in left:
+        length = 1 + min((left[s] - 1) // len(slots[s]) * period + int(slots[s][(left[s] - 1) % len(slots[s])]) for s in slots)
+        for s in slots:
             done[s] += length // period * len(slots[s]) + int(np.searchsorted(slots[s], length % period))
         start += length
     return phases
@@ -108,7 +120,7 @@ def with_source_order(docs: DataFrame, source: str, column: str, total: int, sha
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source",
-                block_rows: int = 16, smoothing: float = 0.5, parts: int = 1000, max_sources: int = 10_000) -> DataFrame:
+                block_rows: int = 16, smoothing: float = 0.5, parts: int = 10 ** 12, max_sources: int = 10_000) -> DataFrame:
     """Add each document's ``mix_block`` (within its source), ``mix_slot`` and ``mix_position``.
 
     Sorted by ``mix_position``, the documents are the mixture. All documents stay. Target ``weights`` go by

@@ -1,5 +1,6 @@
 """Functions on single texts against brute-force versions, on random small texts made up for the tests."""
 
+import inspect
 import random
 import re
 from collections import Counter
@@ -152,3 +153,17 @@ def test_fair_period_stays_within_one_block():
         phases = mixing.schedule(blocks, {s: rng.random() + 0.01 for s in parts}, 50)
         every = [x for s, n in blocks.items() if n for x in mixing.slots_of(phases, s, np.arange(n)).tolist()]
         assert sorted(every) == list(range(sum(blocks.values())))
+
+
+@pytest.mark.parametrize("blocks, weights", [
+    ({"a": 62_500, "b": 6_250}, {"a": 1_000_000 ** 0.5, "b": 100_000 ** 0.5}),
+    ({"a": 90_000, "b": 9}, {"a": 0.9999, "b": 0.0001}),
+    ({"a": 90_000, "b": 30_000, "c": 1}, {"a": 0.7, "b": 0.3, "c": 1e-9}),
+])
+def test_long_mixtures_keep_to_the_given_weights(blocks, weights):
+    phases = mixing.schedule(blocks, weights, inspect.signature(mixing.mix_sources).parameters["parts"].default)
+    slots = {s: mixing.slots_of(phases, s, np.arange(n)) for s, n in blocks.items()}
+    assert sorted(np.concatenate(list(slots.values())).tolist()) == list(range(sum(blocks.values())))
+    times = np.arange(min(int(own[-1]) for own in slots.values()) + 2)
+    for source, own in slots.items():
+        assert (abs(np.searchsorted(own, times) - times * weights[source] / sum(weights.values())) < 1.001).all()
