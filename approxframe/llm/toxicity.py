@@ -158,25 +158,40 @@ class ToxicityModel:
         return score
 
 
-def _logistic_fit(rows: np.ndarray, target: np.ndarray, penalty: float = 0.1, steps: int = 300) -> np.ndarray:
-    """Weights of a ridge-penalised logistic model, by accelerated gradient descent; the last is the intercept."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
-    rate = 1 / (0.25 * np.linalg.norm(rows.T @ rows, 2) + penalty)
-    weights = ahead = np.zeros(rows.shape[1])
+def _logistic_fit(present: list[list[int]], features: int, target: np.ndarray, penalty: float = 0.1,
+                  steps: int = 300) -> np.ndarray:
+    """Weights of a ridge-penalised logistic model, by accelerated gradient descent; the last is the intercept.
+
+    ``present`` has the numbers of each row's features.
+    """
+    rows = np.repeat(np.arange(len(present)), [len(p) + 1 for p in present])
+    columns = np.array([c for p in present for c in (*p, features)], dtype=np.int64)
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights[columns], minlength=len(present))
+
+    def back(values: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, values[rows], minlength=features + 1)
+
+    largest = np.ones(features + 1)
+    for _ in range(30):
+        largest = back(sums(largest / np.linalg.norm(largest)))
+    rate = 1 / (0.25 * 1.1 * np.linalg.norm(largest) + penalty)
+    weights = ahead = np.zeros(features + 1)
     for k in range(steps):
-        error = 1 / (1 + np.exp(-rows @ ahead)) - target
-        new = ahead - rate * (rows.T @ error + penalty * np.r_[ahead[:-1], 0])
+        error = 1 / (1 + np.exp(-sums(ahead))) - target
+        new = ahead - rate * (back(error) + penalty * np.r_[ahead[:-1], 0])
         weights, ahead = new, new + k / (k + 3) * (new - weights)
     return weights
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-                 sample_rows: int = 20_000, features: int = 300) -> ToxicityModel:
+                 sample_rows: int = 20_000, least_association: float = 10.8) -> ToxicityModel:
     """Fit the letter model on all texts and the scoring model on labelled ones.
 
-    At most ``sample_rows`` labels are used, chosen by a hash of the id; they and the ``features``
-    features most associated with them are all that reaches the driver. Null labels are
-    ignored. Without labels of both kinds every text scores the smoothed base rate.
+    At most ``sample_rows`` labels are used, chosen by a hash of the id; they and the features
+    associated with them are all that reaches the driver. A feature counts from a likelihood-ratio statistic of
+    ``least_association`` on, which one in a thousand unrelated features has by chance. Null labels are ignored. Without labels of both kinds every text scores the smoothed base rate.
     """
     letters = LetterModel({r.gram: r.n for r in letter_counts(docs, text).collect()})
     chosen = (labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1) and id is not null")
@@ -191,7 +206,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     intercept = math.log((totals.t + 1) / (totals.n - totals.t + 9))
     if not 0 < totals.t < totals.n:
         return ToxicityModel(letters, {}, intercept)
-    best = _most_associated(_feature_counts(read), totals.n, totals.t, features)
+    best = _associated(_feature_counts(read), totals.n, totals.t, least_association)
     number = {f: i for i, f in enumerate(best)}
 
     def select(batches):
@@ -200,10 +215,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
                 sorted(number[f] for f in word_features(set(ws)) if f in number) for ws in batch["words"]]})
 
     rows = read.mapInPandas(select, "label int, present array<int>").collect()
-    matrix = np.zeros((len(rows), len(best)))
-    for i, row in enumerate(rows):
-        matrix[i, row.present] = 1
-    *weights, intercept = _logistic_fit(matrix, np.array([r.label for r in rows], dtype=float)).tolist()
+    target = np.array([r.label for r in rows], dtype=float)
+    *weights, intercept = _logistic_fit([r.present for r in rows], len(best), target).tolist()
     return ToxicityModel(letters, dict(zip(best, weights)), intercept)
 
 
@@ -223,15 +236,15 @@ def _feature_counts(read: DataFrame) -> DataFrame:
     return counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
 
 
-def _most_associated(counts: DataFrame, n: int, toxic: int, features: int) -> list[str]:
-    """The features whose presence and label are least likely to be independent (likelihood ratio)."""
+def _associated(counts: DataFrame, n: int, toxic: int, least: float) -> list[str]:
+    """The features whose presence and label are unlikely to be independent (likelihood ratio), in order."""
     def part(observed, row_total, column_total: int):
         return F.when(observed > 0, observed * F.log(observed * F.lit(float(n)) / (row_total * column_total))).otherwise(0.0)
 
     with_, without = F.col("n"), n - F.col("n")
     ratio = (part(F.col("t"), with_, toxic) + part(with_ - F.col("t"), with_, n - toxic)
              + part(toxic - F.col("t"), without, toxic) + part(without - toxic + F.col("t"), without, n - toxic))
-    return [r.feature for r in counts.where("n > 2").orderBy(ratio.desc(), "feature").limit(features).collect()]
+    return [r.feature for r in counts.where((F.col("n") > 2) & (2 * ratio >= least)).select("feature").orderBy("feature").collect()]
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "score") -> DataFrame:

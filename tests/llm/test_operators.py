@@ -146,6 +146,16 @@ def test_toxic_words_are_found_behind_disguises(spark):
         assert score(text) > 0.3 > score("you there")
 
 
+def test_every_one_of_many_toxic_words_counts(spark):
+    # Made-up words stand for insults.
+    rng = random.Random(3)
+    insults = ["".join(rng.choices("klmnoprstuvz", k=9)) for _ in range(100)]
+    rows = [(i, prose(i, 20) + (f" {insults[i // 5 % 100]}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.fit_toxicity(docs, docs).scorer()
+    assert [w for w in insults if score(f"you {w} there") < 0.3] == [] and score("you there") < 0.3
+
+
 def test_quality_limits_follow_the_source(spark):
     plain = [(i, prose(i, 100), "en", "prose") for i in range(150)]
     tables = [(1000 + i, prose(i, 100).replace(" ", " | "), "en", "tables") for i in range(150)]
