@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from approxframe.llm import (
     decontamination, language_id, line_dedup, mixing, pii, quality, secret_scan, simhash, toxicity,
+    url_rules,
 )
 from approxframe.sources.tables import read_table
 
@@ -55,3 +56,16 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document."""
     return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+#: Parts of the web whose pages are wanted or unwanted.
+ADDRESS_RULES = [
+    url_rules.Rule("allow", "org"), url_rules.Rule("block", "example.org", "/es/"), url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"), url_rules.Rule("block", "com", "/de/"),
+]
+
+
+def judged_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is wanted, by listed rules and by what its parts have in common with decided ones."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_addresses(pages, ADDRESS_RULES).drop("url")
