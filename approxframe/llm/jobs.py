@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from approxframe.llm import (
-    decontamination, language_id, line_dedup, mixing, pii, quality, secret_scan, simhash, toxicity,
+    collocations, decontamination, language_id, line_dedup, mixing, pii, quality, secret_scan, simhash, toxicity,
     url_rules,
 )
 from approxframe.sources.tables import read_table
@@ -69,3 +69,8 @@ def judged_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is wanted, by listed rules and by what its parts have in common with decided ones."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_rules.judge_addresses(pages, ADDRESS_RULES).drop("url")
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
