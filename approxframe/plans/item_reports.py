@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from approxframe.operators import sketches
+from approxframe.operators.frequent_items import frequent_items, heavy_items
 from approxframe.operators.timeutil import utc_day
 from approxframe.plans.daily import replace_days, stored_days
 from approxframe.session import work_dir
@@ -66,3 +67,19 @@ def item_sources(spark: SparkSession, hits: DataFrame, probes: DataFrame, store_
 def item_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_sources(spark, read_table(spark, tables_dir, "item_hits"), read_table(spark, tables_dir, "probes"),
                         work_dir(spark, "item-sources"))
+
+
+def item_heavy_hitters(spark: SparkSession, hits: DataFrame, store_dir: str, share: float = 0.0045) -> DataFrame:
+    """Each source's most frequent items over all stored days, by signed weight.
+
+    The hits' days are summarised, 2,000 items each at most, and replace what was stored for those days. The answer
+    comes from the stored summaries alone: every item with 0.5% of a source's absolute weight, and none under 0.4%.
+    """
+    dated = hits.select(utc_day("seen_at").alias("day"), "source", "item", "weight")
+    path = f"{store_dir.rstrip('/')}/frequent_daily"
+    replace_days(frequent_items(dated, "item", "weight", ["day", "source"]), dated, path)
+    return heavy_items(stored_days(spark, path), ["source"], share)
+
+
+def item_heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_heavy_hitters(spark, read_table(spark, tables_dir, "item_hits"), work_dir(spark, "heavy-hitters"))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["readings", "raw_lines", "kv_rows", "tally_events", "item_hits", "probes", "orders", "lineitem", "customer",
-          "nation", "meter_reports"]
+          "nation", "meter_reports", "part", "supplier", "region"]
 _BASE_MTIME = 1_767_225_600
 
 
