@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_hex
+from approxframe.functions.hashing import U_BITS, fast_uniform, in_sample, uniform_bits, uniform_hex
 from approxframe.session import ensure_checkpoint_dir
 
 WEIGHT = "_weight"
@@ -351,3 +351,21 @@ def sampling_rate(sample: DataFrame, by=None) -> DataFrame:
                        *strata, "kept", "represented"))
     return out.withColumn("rate", F.coalesce(F.try_divide(F.col("kept").cast("double"), F.col("represented")),
                                              F.lit(0.0)))
+
+
+# --------------------------------------------------------------------------- priority
+
+def priority(df: DataFrame, size: int, amount: str, key: str, seed: int = 42, total: str = "_amount") -> DataFrame:
+    """``size`` rows, chosen so that large amounts are likelier to be kept, with the amount each stands for in ``total``.
+
+    A row's rank is its amount divided by v(key), uniform in (0, 1]; the greatest ranks stay (Duffield, Lund and Thorup, 2007). A kept row
+    stands for its own amount or the greatest rank left out, whichever is more. Sums of ``total`` over any group are unbiased, and
+    rare large amounts, which a uniform sample mostly misses, are kept for certain. Rows without a positive amount
+    are skipped. ``key`` must identify a row. Only the kept rows come together in one task.
+    """
+    v = (uniform_bits(key, seed) + 1) / F.lit(float(1 << U_BITS))
+    order = [F.desc("_rank"), F.col(key)]
+    first = df.where(F.col(amount) > 0).withColumn("_rank", F.col(amount) / v).orderBy(*order).limit(size + 1)
+    placed = first.withColumn("_place", F.row_number().over(Window.orderBy(*order)))
+    cut = F.coalesce(F.max(F.when(F.col("_place") > size, F.col("_rank"))).over(Window.partitionBy(F.lit(1))), F.lit(0.0))
+    return placed.withColumn(total, F.greatest(F.col(amount).cast("double"), cut)).where(F.col("_place") <= size).drop("_rank", "_place")

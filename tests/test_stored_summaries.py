@@ -1,5 +1,6 @@
 """Jobs that answer from stored summaries or samples, against exact answers."""
 
+import datetime as dt
 import os
 import random
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from approxframe.functions.numbers import number_sql
 from approxframe.operators.timeutil import utc_day
-from approxframe.plans import daily_totals, item_reports, order_subset, precise_means
+from approxframe.operators import overlap, sampling
+from approxframe.plans import daily_totals, forecasts, item_reports, order_subset, precise_means
 
 from .support import assert_same_rows, duck
 
@@ -117,3 +119,82 @@ def test_order_subset_keeps_references(spark, tables, tmp_path):
         source = spark.read.parquet(f"{tables}/{name}.parquet")
         assert rows.columns == source.columns and rows.exceptAll(source).isEmpty()
     assert subset["orders"].join(subset["customer"], F.col("o_custkey") == F.col("c_custkey"), "left_anti").isEmpty()
+
+
+def test_common_items_of_sources(spark, tables, tmp_path):
+    con = duck(tables)
+    sets = {}
+    for source, item in con.execute("SELECT DISTINCT source, item FROM item_hits WHERE item IS NOT NULL").fetchall():
+        sets.setdefault(source, set()).add(item)
+    hits = spark.read.parquet(f"{tables}/item_hits.parquet")
+    for part in (F.col("hit_id") % 2 == 0, F.col("hit_id") % 3 == 0, F.col("hit_id") % 2 == 1):
+        rows = forecasts.common_items(spark, hits.where(part), str(tmp_path)).collect()
+    names = sorted(sets, key=lambda s: (s is not None, (s or "").encode()))
+    assert {(r.source_a, r.source_b) for r in rows} == {(a, b) for i, a in enumerate(names) for b in names[i + 1:]}
+    for r in rows:
+        a, b = sets[r.source_a], sets[r.source_b]
+        for estimate, true in ((r.common_est, a & b), (r.only_a_est, a - b), (r.only_b_est, b - a)):
+            assert abs(estimate - len(true)) <= 0.05 * len(a | b)
+
+
+def test_common_items_of_large_sets(spark):
+    df = spark.range(60_000).selectExpr("id item", "'a' s").union(spark.range(45_000, 145_000).selectExpr("id item", "'b' s"))
+    row, = overlap.overlaps(overlap.least_hashes(df, "item", "s"), "s").collect()
+    assert [abs(x - t) < 0.05 * 145_000 for x, t in zip(row[2:], (15_000, 45_000, 85_000))] == [True] * 3
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_join_sizes(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    con = duck(tables)
+    found = {r.join_name: r.rows_est for r in forecasts.join_sizes_job(spark, tables).collect()}
+    for name, ends in forecasts.JOINS.items():
+        (a, x), (b, y) = [forecasts.JOIN_COLUMNS[e] for e in ends]
+        true, s, t = con.execute(f"""
+            WITH a AS (SELECT {x} AS k, count(*) AS n FROM {a} WHERE {x} IS NOT NULL GROUP BY 1),
+                 b AS (SELECT {y} AS k, count(*) AS n FROM {b} WHERE {y} IS NOT NULL GROUP BY 1)
+            SELECT (SELECT coalesce(sum(a.n * b.n), 0) FROM a JOIN b USING (k)), (SELECT sum(n * n) FROM a), (SELECT sum(n * n) FROM b)""").fetchone()
+        assert abs(found[name] - float(true)) <= 0.05 * float(s * t) ** 0.5
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_items_seen_lately(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    true = duck(tables).execute("""
+        WITH d AS (SELECT DISTINCT item, seen_at::DATE AS day FROM item_hits)
+        SELECT probe_id, item, asked_at, CASE WHEN item IS NOT NULL THEN EXISTS (
+            SELECT 1 FROM d WHERE d.item = p.item AND d.day BETWEEN asked_at::DATE - 6 AND asked_at::DATE) END FROM probes p""").fetchall()
+    rows = [tuple(r) for r in forecasts.seen_lately_job(spark, tables).collect()]
+    assert len(rows) == len(true)
+    expected = {(i, x): seen for i, x, _, seen in true}
+    assert all(seen == expected[i, x] or (seen and expected[i, x] is False) for i, x, _, seen in rows)
+    unseen = {(x, at.date()) for i, x, at, _ in rows if expected[i, x] is False}
+    wrong = {(x, at.date()) for i, x, at, seen in rows if expected[i, x] is False and seen}
+    assert len(wrong) <= 5 + 0.02 * len(unseen)
+
+
+def test_forgotten_days_leave_the_others(spark, tmp_path):
+    hits = spark.createDataFrame([("a", "2026-01-01"), ("b", "2026-01-02"), ("c", "2026-01-05"), (None, "2026-01-05")], "item string, d string")
+    path = forecasts.add_item_days(spark, hits.selectExpr("item", "timestamp(d) seen_at"), str(tmp_path))
+    forecasts.forget_item_days(spark, path, dt.date(2026, 1, 2))
+    probes = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "probe_id long, item string").selectExpr(
+        "*", "timestamp('2026-01-05') asked_at")
+    assert {r.probe_id: r.seen_lately for r in forecasts.seen_lately(spark, probes, path).collect()} == {1: False, 2: True, 3: True, 4: None}
+
+
+def test_counter_totals_by_weight(spark, tables):
+    expected = duck(tables).execute(forecasts.COUNTER_TOTALS_SQL)
+    found = forecasts.counter_totals_job(spark, tables)
+    assert found.columns == [d[0] for d in expected.description]
+    assert_same_rows(found.collect(), expected.fetchall())
+
+
+def test_priority_samples_are_unbiased_and_beat_uniform_ones(spark):
+    rows = spark.range(2000).selectExpr("id", "if(id % 100 = 0, 10000, 1 + id % 3) x").cache()
+    true = rows.agg(F.sum("x")).first()[0]
+    by_size, uniform = [], []
+    for seed in range(25):
+        by_size.append(sampling.priority(rows, 200, "x", "id", seed).agg(F.sum("_amount")).first()[0])
+        uniform.append(sampling.bernoulli(rows, 0.1, key="id", seed=seed).agg(F.sum(F.col("x") * F.col("_weight"))).first()[0] or 0)
+    assert abs(sum(by_size) / 25 - true) < 0.002 * true
+    assert sum(abs(x - true) for x in by_size) < 0.1 * sum(abs(x - true) for x in uniform)
