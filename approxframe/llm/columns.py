@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from approxframe.session import ensure_checkpoint_dir
 
@@ -49,6 +49,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_hash(df: DataFrame, seed: int | None = None) -> Column:
+    """A 64-bit hash of a whole row. Maps, which Spark does not hash, go by their text."""
+    def has_map(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return any(has_map(f.dataType) for f in kind.fields)
+        return isinstance(kind, MapType) or isinstance(kind, ArrayType) and has_map(kind.elementType)
+
+    columns = [F.to_json(F.struct(df[f"`{f.name}`"])) if has_map(f.dataType) else df[f"`{f.name}`"] for f in df.schema.fields]
+    return F.xxhash64(*([] if seed is None else [F.lit(seed)]), *columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores put before it until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

@@ -177,7 +177,8 @@ def _passage_table(docs: DataFrame, id: str, text: str, wanted: DataFrame, id_ty
 
     The join reads ``docs`` as the final one does, so that Spark can shuffle the texts once for both.
     """
-    wanted = wanted.groupBy("first").agg(F.collect_set("line").alias("lines"))
+    first, lines = free_name(docs, "first_id"), free_name(docs, "wanted_lines")
+    wanted = wanted.groupBy(F.col("first").alias(first)).agg(F.collect_set("line").alias(lines))
 
     def select(batches):
         for batch in batches:
@@ -186,7 +187,8 @@ def _passage_table(docs: DataFrame, id: str, text: str, wanted: DataFrame, id_ty
                 parts = np.split(hashes, np.searchsorted(places, begins[1:]))
                 yield pd.DataFrame({"id": share["id"].to_numpy(), "passages": [np.unique(p) for p in parts]})
 
-    return (docs.join(wanted, docs[id] == wanted["first"]).select(F.col("first").alias("id"), docs[text].alias("text"), "lines")
+    return (docs.join(wanted, docs[id] == wanted[first])
+            .select(F.col(first).alias("id"), docs[text].alias("text"), F.col(lines).alias("lines"))
             .mapInPandas(select, f"id {id_type}, passages array<long>"))
 
 

@@ -1,156 +1,135 @@
 """Interleaving sources so that every stretch of the mixture keeps to target weights.
 
-Each source is cut into blocks of documents. A source with weight w has the release time ``floor(i / w)``
-and the deadline ``ceil((i + 1) / w)`` for its block i, as in proportionate-fair scheduling, and each slot goes to the
-released block with the earliest deadline. At any slot every source has then had its share of the slots to within
-less than one block. Weights are whole parts of a number so large that rounding them does not show. Where they have a
-short common period, such as 7 to 3, the schedule repeats and one period places every block by arithmetic; otherwise
-it is as long as the mixture, with one number per block. When a source runs out, the others go on with their weights
-in proportion.
+Each source is cut into blocks of documents. In an ideal mixture all sources would flow at once, each as fast as its weight
+among those not yet empty. A block gets as release time the slot in which it would begin to flow, and as deadline the
+slot in which it would end, as in proportionate-fair scheduling; each slot then goes to the released block with the
+earliest deadline. Every deadline is met, so at any slot every source has had its share to within less than one block.
+
+A block is a fixed share of the table, so the schedule has the same length for any number of documents. Sources
+smaller than one block are never a block away from their share; they are scheduled together as one, and their
+number has no limit.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from array import array
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from approxframe.llm.columns import free_name
+from approxframe.llm.columns import checkpointed, free_name, row_hash
 
+#: All sources that are smaller than a block.
+SMALL = "small"
 
-def whole_parts(weights: dict[str, float], parts: int) -> dict[str, int]:
-    """The weights as whole numbers that add up to ``parts``, at least 1 each, by largest remainders."""
-    total = sum(weights.values())
-    exact = {s: max(1.0, w / total * parts) for s, w in weights.items()}
-    scale = parts / sum(exact.values())
-    exact = {s: max(1.0, x * scale) for s, x in exact.items()}
-    out = {s: int(x) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (out[s] - exact[s], s))
-    for i in range(parts - sum(out.values())):
-        out[order[i % len(order)]] += 1
-    while sum(out.values()) > parts:
-        out[max(out, key=lambda s: (out[s], s))] -= 1
-    return out
 
+def ideal_times(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """When each block of a source would begin to flow and, one place on, when it would end, counted in slots.
 
-def fair_period(parts: dict[str, int], blocks: dict[str, int] | None = None) -> dict[str, np.ndarray]:
-    """The slots of each source in one period of ``sum(parts)`` slots, earliest deadline first.
-
-    With ``blocks`` the period ends early, with the last block of the first source that runs out.
+    A source flows at its weight divided by the weights of all sources not yet empty. In a clock that ticks by these weights
+    a source's blocks are evenly spaced, whatever the others do; the ticks are then turned into slots. A weight of 0 counts as
+    very small, so such a source comes last.
     """
-    period = sum(parts.values())
-    slots = {s: array("q") for s in parts}
-    waiting = [(0, s) for s in sorted(parts)]
-    ready: list[tuple[int, str]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // parts[source]), source))
-        source = heapq.heappop(ready)[1]
-        slots[source].append(slot)
-        if blocks and len(slots[source]) == blocks[source]:
-            break
-        if len(slots[source]) < parts[source]:
-            heapq.heappush(waiting, (len(slots[source]) * period // parts[source], source))
-    return {s: np.array(x, dtype=np.int64) for s, x in slots.items()}
-
-
-@dataclass(frozen=True)
-class Phase:
-    """A stretch of the mixture with a fixed set of sources: its first slot, and per source its first block."""
-
-    start: int
-    period: int
-    first_block: dict[str, int]
-    slots: dict[str, np.ndarray]
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], parts: int) -> list[Phase]:
-    """Phases that place every block of every source; each ends with the last block of some source."""
-    phases, start = [], 0
-    done = {s: 0 for s in blocks}
-    while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        shares = whole_parts({s: weights[s] for s in left}, max(parts, 10 * len(left)))
-        common = math.gcd(*shares.values())
-        slots = fair_period({s: n // common for s, n in shares.items()}, left)
-        slots = {s: x for s, x in slots.items() if len(x)}
-        period = sum(map(len, slots.values()))
-        phases.append(Phase(start, period, {s: done[s] for s in left}, slots))
-        length = 1 + min((left[s] - 1) // len(slots[s]) * period + int(slots[s][(left[s] - 1) % len(slots[s])]) for s in slots)
-        for s in slots:
-            done[s] += length // period * len(slots[s]) + int(np.searchsorted(slots[s], length % period))
-        start += length
-    return phases
-
-
-def slots_of(phases: list[Phase], source: str, blocks: np.ndarray) -> np.ndarray:
-    """The slot of each block of one source."""
-    own = [p for p in phases if source in p.slots]
-    which = np.searchsorted([p.first_block[source] for p in own], blocks, side="right") - 1
-    out = np.empty(len(blocks), dtype=np.int64)
-    for i, phase in enumerate(own):
-        here = which == i
-        nth, slots = blocks[here] - phase.first_block[source], phase.slots[source]
-        out[here] = phase.start + nth // len(slots) * phase.period + slots[nth % len(slots)]
-    return out
-
-
-def with_source_order(docs: DataFrame, source: str, column: str, total: int, shard_rows: int = 10_000) -> DataFrame:
-    """Number the documents of each source from 0 in an order fixed by a hash of the row.
-
-    A large source is numbered in many shards at once: shards are counted first, and each begins where
+    least = 1e-9 * max(weights.values(), default=1.0)
+    weights = {s: max(w, least) for s, w in weights.items()}
+    sources = [s for s, n in blocks.items() if n]
+    weight = np.array([weights[s] for s in sources], dtype=float)
+    ends = np.array([blocks[s] for s in sources]) / weight
+    order = np.argsort(ends)
+    weight, ends, sizes = weight[order], ends[order], np.array([blocks[s] for s in sources])[order]
+    # Up to each source's end: the blocks of sources that are empty by then, and the weight of the others.
+    emptied, flowing = np.r_[0, np.cumsum(sizes)], np.r_[np.cumsum(weight[::-1])[::-1], 0.0]
+    times = {}
+    for source in sources:
+        ticks = np.arange(blocks[source] + 1) / weights[source]
+        phase = np.searchsorted(ends, ticks)
+        times[source] = np.round(emptied[phase] + flowing[phase] * ticks, 6)
+    return times
+
+
+def fair_slots(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """The slot of every block of every source, earliest deadline first among released blocks."""
+    times = ideal_times(blocks, weights)
+    slots = {s: np.zeros(n, dtype=np.int64) for s, n in blocks.items()}
+    names = sorted(times)
+    release = np.concatenate([np.floor(times[s][:-1]) for s in names]) if names else np.zeros(0)
+    deadline = np.concatenate([np.ceil(times[s][1:]) for s in names]) if names else release
+    source = np.repeat(np.arange(len(names)), [blocks[s] for s in names])
+    number = np.concatenate([np.arange(blocks[s]) for s in names]) if names else release
+    ready: list[tuple[float, int, int]] = []
+    waiting, after = np.argsort(release, kind="stable"), 0
+    release, waiting = release.tolist(), waiting.tolist()
+    for slot in range(len(waiting)):
+        while after < len(waiting) and release[waiting[after]] <= slot:
+            block = waiting[after]
+            heapq.heappush(ready, (deadline[block], int(source[block]), int(number[block])))
+            after += 1
+        _, owner, block = heapq.heappop(ready)
+        slots[names[owner]][block] = slot
+    return slots
+
+
+def with_group_order(docs: DataFrame, group: str, column: str, total: int, shard_rows: int = 10_000) -> DataFrame:
+    """Number the documents of each group from 0 in an order fixed by a hash of the row.
+
+    A large group is numbered in many shards at once: shards are counted first, and each begins where
     the shards before it end.
     """
-    shard, order = free_name(docs, "shard"), free_name(docs, "row_order")
+    shard, order, key, part, offset = (free_name(docs, n) for n in ("shard", "row_order", "shard_group", "shard_number", "offset"))
     shards = -(-total // shard_rows) or 1
-    keyed = docs.withColumn(order, F.xxhash64(*docs.columns)).withColumn(shard, F.pmod(order, F.lit(shards)).cast("int"))
-    counts = keyed.groupBy(F.col(source).alias("s"), F.col(shard).alias("h")).agg(F.count("*").alias("n"))
-    before = Window.partitionBy("s").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("s", "h", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = F.row_number().over(Window.partitionBy(source, shard).orderBy(order)) - 1
-    numbered = keyed.withColumn(column, within)
-    joined = numbered.join(offsets, F.col(source).eqNullSafe(F.col("s")) & (F.col(shard) == F.col("h")))
-    return joined.withColumn(column, F.col(column) + F.col("offset")).drop("s", "h", "offset", shard, order)
+    keyed = docs.withColumn(order, row_hash(docs)).withColumn(shard, F.pmod(order, F.lit(shards)).cast("int"))
+    counts = keyed.groupBy(F.col(group).alias(key), F.col(shard).alias(part)).agg(F.count("*").alias("n"))
+    before = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(offset))
+    within = F.row_number().over(Window.partitionBy(group, shard).orderBy(order)) - 1
+    joined = keyed.withColumn(column, within).join(offsets, (F.col(group) == F.col(key)) & (F.col(shard) == F.col(part)))
+    return joined.withColumn(column, F.col(column) + F.col(offset)).drop(key, part, offset, shard, order)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, source: str = "source",
-                block_rows: int = 16, smoothing: float = 0.5, parts: int = 10 ** 12, max_sources: int = 10_000) -> DataFrame:
+                block_rows: int = 16, smoothing: float = 0.5, most_blocks: int = 50_000) -> DataFrame:
     """Add each document's ``mix_block`` (within its source), ``mix_slot`` and ``mix_position``.
 
     Sorted by ``mix_position``, the documents are the mixture. All documents stay. Target ``weights`` go by
     source; without them a source of n documents weighs ``n ** smoothing``, which raises small sources.
-    A null source is a source of its own, and one without a weight counts as the lightest. Only the number of
-    documents per source reaches the driver; more than ``max_sources`` of them are an error.
+    A null source is a source of its own, and one without a weight counts as the lightest. Blocks have ``block_rows``
+    documents, or as many more as it takes to have ``most_blocks`` full ones. Only sources of a whole block, so no more
+    than that, reach the driver. When a source runs out, the others go on with their weights in proportion.
     """
-    sizes = {r[0]: r[1] for r in docs.groupBy(source).count().limit(max_sources + 1).collect()}
-    if len(sizes) > max_sources:
-        raise ValueError(f"more than {max_sources} sources: group them before mixing")
-
-    def name(value) -> str:
-        return "null" if value is None else f"={value}"
-
-    lightest = min(weights.values()) if weights else 1.0
-    targets = {name(s): float(weights.get(s, lightest)) if weights else n ** smoothing for s, n in sizes.items()}
-    phases = schedule({name(s): -(-n // block_rows) for s, n in sizes.items()}, targets, parts)
+    counts = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.count("*").alias("n"))
+    if weights:
+        lightest = float(min(weights.values()))
+        given = F.lit(lightest)
+        for name, weight in weights.items():
+            is_it = F.col("source").isNull() if name is None else F.col("source") == F.lit(name)
+            given = F.when(is_it, F.lit(float(weight))).otherwise(given)
+    else:
+        given = F.pow(F.col("n").cast("double"), F.lit(smoothing))
+    counts = checkpointed(counts.withColumn("weight", given))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    size = max(block_rows, -(-total // most_blocks))
+    large = counts.where(F.col("n") >= size).withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
+    rest = counts.where(F.col("n") < size).agg(F.sum("n").alias("n"), F.sum("weight").alias("weight")).first()
+    sources = {r["name"]: (r.n, r.weight) for r in large.collect()} | ({SMALL: (rest.n, rest.weight)} if rest.n else {})
+    slots = fair_slots({s: -(-n // size) for s, (n, _) in sources.items()}, {s: w for s, (_, w) in sources.items()})
 
     @F.pandas_udf("long")
-    def slot(sources: pd.Series, blocks: pd.Series) -> pd.Series:
+    def slot(names: pd.Series, blocks: pd.Series) -> pd.Series:
         out = np.empty(len(blocks), dtype=np.int64)
-        for value, rows in blocks.groupby(sources.map(name), sort=False).indices.items():
-            out[rows] = slots_of(phases, value, blocks.to_numpy()[rows])
+        for name, rows in blocks.groupby(names, sort=False).indices.items():
+            out[rows] = slots[name][blocks.to_numpy()[rows]]
         return pd.Series(out)
 
-    number = free_name(docs, "number_in_source")
-    numbered = with_source_order(docs, source, number, sum(sizes.values()))
-    return (numbered.withColumn("mix_block", F.floor(F.col(number) / block_rows))
-            .withColumn("mix_slot", slot(F.col(source).cast("string"), F.col("mix_block")))
-            .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col(number) % block_rows).drop(number))
+    number, group, known, name = (free_name(docs, n) for n in ("number_in_source", "mix_group", "known_source", "source_name"))
+    names = F.broadcast(large.select(F.col("source").alias(known), F.col("name").alias(name)))
+    grouped = (docs.join(names, F.col(source).cast("string").eqNullSafe(F.col(known)), "left")
+               .withColumn(group, F.coalesce(name, F.lit(SMALL))).drop(known, name))
+    numbered = with_group_order(grouped, group, number, total)
+    return (numbered.withColumn("mix_block", F.floor(F.col(number) / size))
+            .withColumn("mix_slot", slot(F.col(group), F.col("mix_block")))
+            .withColumn("mix_position", F.col("mix_slot") * size + F.col(number) % size).drop(number, group))
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from approxframe.llm.columns import checkpointed, free_name, text_function
+from approxframe.llm.columns import checkpointed, free_name, row_hash, text_function
 from approxframe.llm.components import component_roots
 
 UPPER_TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -173,7 +173,7 @@ def keep_one_per_group(docs: DataFrame, id: str = "doc_id", text: str = "text",
     has an id, the one with the smallest content hash stays, and of exact copies any one.
     """
     k1, k2, fp = (free_name(docs, name) for name in ("row_hash_1", "row_hash_2", "fingerprint"))
-    keyed = docs.withColumns({k1: F.xxhash64(*docs.columns), k2: F.xxhash64(F.lit(1), *docs.columns)})
+    keyed = docs.withColumns({k1: row_hash(docs), k2: row_hash(docs, 1)})
     prints = checkpointed(with_fingerprint(keyed, text, fp, shingle_words).select(
         F.col(id).alias("id"), F.col(fp).alias("fp"), F.col(k1).alias("k1"), F.col(k2).alias("k2")))
     groups = fingerprint_groups(prints.select("id", "fp"), radius)

@@ -284,7 +284,12 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
                threshold: float = 0.3) -> DataFrame:
-    """Keep the documents that score under ``threshold``, with their columns as they are."""
+    """Keep the documents that score under ``threshold``, with their columns as they are.
+
+    Where toxic labels are so common that even an empty text scores that high, a document goes only if its words raise its score
+    further: without evidence, all stay.
+    """
     score = free_name(docs, "score")
     model = fit_toxicity(docs, training_labels(labels, id), id, text)
-    return with_toxicity(docs, model, text, score).where(F.col(score) < threshold).drop(score)
+    least = max(threshold, model.scorer()("") + 1e-9)
+    return with_toxicity(docs, model, text, score).where(F.col(score) < least).drop(score)

@@ -203,3 +203,34 @@ def test_mixture_keeps_all_rows_and_places_each_once(spark):
     assert len({r.mix_position for r in mixed}) == 3000 and len({r.doc_id for r in mixed}) == 3000
     early = [r.source == "big" for r in mixed if r.mix_slot < 96]
     assert abs(sum(early) / len(early) - 1 / 8) < 0.05  # eight sources of equal weight
+
+
+def test_many_small_sources_are_mixed_with_large_ones(spark):
+    docs = spark.range(60_000).selectExpr("id doc_id", "if(id < 30000, 'big', concat('host', id % 15000)) source")
+    mixed = mixing.mix_sources(docs, {"big": 1.0, "host1": 0.001}, block_rows=16, most_blocks=1000).orderBy("mix_position").collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(60_000)) and len({r.mix_position for r in mixed}) == 60_000
+    # 15,000 small sources of weight 0.001 flow 15 times as fast as the large one.
+    early = [r.source == "big" for r in mixed if r.mix_slot < 160]
+    assert abs(sum(early) / 60 - 10) < 1
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    # Made-up documents with names that helper columns might take, and a map.
+    text = prose(70, 90)
+    rows = [(i, text if i in (3, 4) else prose(i + 700, 90), f"s{i % 2}", i, i, i, i, i, {"a": i}) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, s int, h int, offset int, first int, lines int, n map<string,int>")
+    labels = spark.createDataFrame([(i, int(i == 3)) for i in range(3)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([("q", prose(705, 90))], "item_id string, text string")
+    for kept, ids in [
+            (toxicity.drop_toxic(docs, labels), set(range(12))), (line_dedup.drop_repeated_passages(docs), set(range(12))),
+            (simhash.keep_one_per_group(docs), set(range(12)) - {4}), (decontamination.drop_contaminated(docs, benchmark), set(range(12)) - {5}),
+            (mixing.mixture(docs).drop("mix_block", "mix_slot", "mix_position"), set(range(12)))]:
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert {r.doc_id for r in found} == ids and all(r.s == r.lines == r.n["a"] == r.doc_id for r in found)
+
+
+def test_common_toxic_labels_alone_drop_nothing(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30)) for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, labels).count() == 6

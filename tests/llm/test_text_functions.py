@@ -1,6 +1,5 @@
 """Functions on single texts against brute-force versions, on random small texts made up for the tests."""
 
-import inspect
 import random
 import re
 from collections import Counter
@@ -140,30 +139,45 @@ def test_selected_lines_do_not_depend_on_other_texts():
         assert hashes[owner == i].tolist() == alone[1].tolist()
 
 
-def test_fair_period_stays_within_one_block():
+def check_shares(blocks, weights):
+    """At any slot each source has had its ideal share to within one block, also after others have run out."""
+    slots = mixing.fair_slots(blocks, weights)
+    total = sum(blocks.values())
+    assert sorted(np.concatenate([*slots.values(), []]).tolist()) == list(range(total))
+    left, shares, now, at = dict(blocks), {s: [(0.0, 0.0)] for s in blocks}, 0.0, 0.0
+    while any(left.values()):
+        flowing = {s: weights[s] for s, n in left.items() if n > 0}
+        whole = sum(flowing.values())
+        step = min(left[s] * whole / w for s, w in flowing.items())
+        now += step
+        for s in blocks:
+            given = step * flowing.get(s, 0) / whole
+            shares[s].append((now, shares[s][-1][1] + given))
+            left[s] = 0 if left[s] - given < 1e-6 else left[s] - given
+    times = np.arange(total + 1)
+    for s, own in slots.items():
+        ideal = np.interp(times, *zip(*shares[s]))
+        assert (abs(np.searchsorted(own, times) - ideal) < 1.001).all()
+
+
+def test_every_stretch_keeps_to_the_weights_within_one_block():
     rng = random.Random(7)
-    for _ in range(200):
-        parts = {f"s{i}": rng.randint(1, 30) for i in range(rng.randint(1, 8))}
-        total = sum(parts.values())
-        slots = mixing.fair_period(parts)
-        for source, own in slots.items():
-            given = np.searchsorted(own, np.arange(total + 1))
-            assert len(own) == parts[source] and (abs(given - np.arange(total + 1) * parts[source] / total) < 1).all()
-        blocks = {s: rng.randint(0, 200) for s in parts}
-        phases = mixing.schedule(blocks, {s: rng.random() + 0.01 for s in parts}, 50)
-        every = [x for s, n in blocks.items() if n for x in mixing.slots_of(phases, s, np.arange(n)).tolist()]
-        assert sorted(every) == list(range(sum(blocks.values())))
+    for _ in range(300):
+        blocks = {f"s{i}": rng.randint(0, 200) for i in range(rng.randint(1, 12))}
+        check_shares(blocks, {s: rng.choice([rng.random() + 0.01, rng.randint(1, 9)]) for s in blocks})
 
 
 @pytest.mark.parametrize("blocks, weights", [
     ({"a": 62_500, "b": 6_250}, {"a": 1_000_000 ** 0.5, "b": 100_000 ** 0.5}),
     ({"a": 90_000, "b": 9}, {"a": 0.9999, "b": 0.0001}),
     ({"a": 90_000, "b": 30_000, "c": 1}, {"a": 0.7, "b": 0.3, "c": 1e-9}),
+    ({f"s{i}": 2 + i % 5 for i in range(3000)}, {f"s{i}": 1.0 + i % 7 for i in range(3000)}),
 ])
 def test_long_mixtures_keep_to_the_given_weights(blocks, weights):
-    phases = mixing.schedule(blocks, weights, inspect.signature(mixing.mix_sources).parameters["parts"].default)
-    slots = {s: mixing.slots_of(phases, s, np.arange(n)) for s, n in blocks.items()}
-    assert sorted(np.concatenate(list(slots.values())).tolist()) == list(range(sum(blocks.values())))
-    times = np.arange(min(int(own[-1]) for own in slots.values()) + 2)
-    for source, own in slots.items():
-        assert (abs(np.searchsorted(own, times) - times * weights[source] / sum(weights.values())) < 1.001).all()
+    if len(blocks) > 100:
+        slots = mixing.fair_slots(blocks, weights)
+        assert sorted(np.concatenate(list(slots.values())).tolist()) == list(range(sum(blocks.values())))
+        times = mixing.ideal_times(blocks, weights)
+        assert all((own + 1 <= np.ceil(times[s][1:])).all() and (own >= np.floor(times[s][:-1])).all() for s, own in slots.items())
+    else:
+        check_shares(blocks, weights)
