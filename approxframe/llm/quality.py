@@ -2,7 +2,7 @@
 
 Every whole text is measured once. Mergeable quantile sketches summarise the measures per language
 and source; merged, they also describe each language and the whole table. A document is dropped
-where a measure lies far outside the spread of its own group, so a source of tables or of code
+where a measure lies far above what nine in ten documents of its own group have, so a source of tables or of code
 is held against its own kind. Groups too small to judge use their language's sketch, then the whole table's.
 """
 
@@ -16,8 +16,11 @@ from approxframe.llm.columns import checkpointed, free_name, text_function
 
 _SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 
-#: Measures held against adaptive thresholds, with the spread that any group is allowed at least.
-SHARES = {"symbol_share": 0.05, "repeat_share": 0.30, "dup_line_share": 0.50}
+#: Measures held against adaptive thresholds: each a count and what it is divided by.
+SHARES = {"symbol_share": ("n_symbols", "word_chars"), "repeat_share": ("n_repeat_words", "n_words"),
+          "dup_line_share": ("n_dup_lines", "n_lines")}
+#: Ranks of the high and the middle quantile, and how many times their distance a document may lie above the high one.
+HIGH, MIDDLE, REACH = 0.9, 0.5, 5
 
 
 def measure_text(text: str) -> tuple[int, int, int, int, int, int]:
@@ -55,10 +58,13 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     measured = docs.withColumn(measures, text_function(measure_text, counts)(F.col(text)))
     names = [c.split()[0] for c in counts.split(", ")]
     measured = measured.withColumns({n: F.col(f"{measures}.{n}") for n in names}).drop(measures)
-    return measured.withColumns({
-        "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-        "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-        "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))})
+    return measured.withColumns({share: _sure_share(count, size) for share, (count, size) in SHARES.items()})
+
+
+def _sure_share(count: str, size: str) -> Column:
+    """A count's share without what may be chance: two standard deviations, so that up to four of anything prove nothing."""
+    sure = F.greatest(F.col(count) - 2 * F.sqrt(F.col(count).cast("double")), F.lit(0.0))
+    return sure / F.greatest(size, F.lit(1))
 
 
 def share_sketches(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -68,12 +74,11 @@ def share_sketches(measured: DataFrame, lang: str = "lang", source: str = "sourc
 
 
 def _limits(level: str) -> list[Column]:
-    """Per share: the upper quartile plus three times the distance between quartiles, at least the allowance."""
+    """Per share: the high quantile plus ``REACH`` times its distance from the middle one."""
     def quantile(share: str, rank: float) -> Column:
         return F.kll_sketch_get_quantile_double(share, F.lit(rank))
 
-    return [(quantile(s, 0.75) + F.greatest(F.lit(least), 3 * (quantile(s, 0.75) - quantile(s, 0.25))))
-            .alias(f"{level}_{s}") for s, least in SHARES.items()]
+    return [(quantile(s, HIGH) + REACH * (quantile(s, HIGH) - quantile(s, MIDDLE))).alias(f"{level}_{s}") for s in SHARES]
 
 
 def adaptive_limits(sketches: DataFrame, least_rows: int = 100) -> DataFrame:
