@@ -1,21 +1,23 @@
 """Benchmark passages in training text, found with suffix arrays over the training data.
 
 Every task sorts the word suffixes of its share of the documents into a suffix array and binary-searches
-each benchmark window in it. All suffixes that begin with a window stand together there, so one search gives
-every verbatim occurrence with its place. Documents are whole within a task: nothing is shuffled.
-A benchmark of any size is worked through in blocks of bounded size.
+the first words of every benchmark suffix in it. All suffixes that begin alike stand together there, so one search gives
+every verbatim occurrence with its place. Occurrences that follow each other in a document as in an item are
+one longer match. Documents are whole within a task: nothing is shuffled.
+A benchmark of any size is worked through in blocks of bounded size, one at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from approxframe.llm.columns import free_name, use_small_batches
+from approxframe.llm.columns import checkpointed, free_name, use_small_batches
 
 #: A-Z to a-z, and every ASCII character but letters and digits to a space.
 _TO_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).translate(
@@ -55,27 +57,47 @@ def _boundary(text: np.ndarray, order: np.ndarray, windows: np.ndarray, after: b
     return low
 
 
+#: A verbatim match: its words, first word in the text, item, and first word in the item.
+Match = tuple[int, int, str, int]
+
+
 class BenchmarkBlock:
-    """The distinct windows of some benchmark items, each with the items that hold it."""
+    """The distinct windows of some benchmark items, each with the places where items hold it."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.number: dict[bytes, int] = {}
-        found: dict[int, dict[tuple, set[str]]] = {}
-        for item, text in items:
+        found: dict[int, dict[tuple, list[tuple[int, int]]]] = {}
+        self.names = [item for item, _ in items]
+        for owner, (_, text) in enumerate(items):
             ids = [self.number.setdefault(w, len(self.number) + 1) for w in words_of(text)]
             size = min(window, len(ids))
             for i in range(len(ids) - size + 1 if ids else 0):
-                found.setdefault(size, {}).setdefault(tuple(ids[i:i + size]), set()).add(item)
+                found.setdefault(size, {}).setdefault(tuple(ids[i:i + size]), []).append((owner, i))
         self.windows = {size: np.array(list(w)) for size, w in found.items()}
-        self.items = {size: [sorted(s) for s in w.values()] for size, w in found.items()}
+        self.places = {size: np.array([p for places in w.values() for p in places]) for size, w in found.items()}
+        self.bounds = {size: np.cumsum([0, *map(len, w.values())]) for size, w in found.items()}
         self.shortest = min(self.windows, default=0)
 
-    def search(self, texts: list[list[bytes]]) -> list[tuple[list[int], set[str]]]:
-        """For every text: the hit stretches as a flat list of starts and ends, and the items found."""
+    def _matches(self, size: int, doc: np.ndarray, at: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Occurrences of windows, joined along their items: text, item, first word in the text and item, and length."""
+        count = np.diff(self.bounds[size])[which]
+        rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.bounds[size][which], count)
+        (owner, place), doc, at = self.places[size][rows].T, np.repeat(doc, count), np.repeat(at, count)
+        order = np.lexsort((at, at - place, owner, doc))
+        doc, owner, at, place = doc[order], owner[order], at[order], place[order]
+        same = (np.diff(doc) == 0) & (np.diff(owner) == 0) & (np.diff(at) == 1) & (np.diff(place) == 1)
+        starts = np.flatnonzero(np.r_[True, ~same])
+        return doc[starts], owner[starts], at[starts], place[starts], np.diff(np.r_[starts, len(doc)]) + size - 1
+
+    def search(self, texts: list[list[bytes]]) -> list[tuple[list[int], set[str], Match | None]]:
+        """For every text: the hit stretches as a flat list of starts and ends, the items found and the longest match.
+
+        Of equally long matches the first in the text counts, then the one with the smallest item.
+        """
         get = self.number.get
         ids = np.array([x for words in texts for x in (*(get(w, 0) for w in words), 0)], dtype=np.int64)
         begins = np.cumsum([0, *(len(words) + 1 for words in texts)])
-        results: list[tuple[list[int], set[str]]] = [([], set()) for _ in texts]
+        results: list[list] = [[[], set(), None] for _ in texts]
         if not self.windows or not len(ids):
             return results
         # Only stretches of known words as long as the shortest window can match.
@@ -95,8 +117,12 @@ class BenchmarkBlock:
             rows = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + low[which]
             at = places[order[rows]]
             doc = np.searchsorted(begins, at, side="right") - 1
-            for d, w in np.unique(np.column_stack([doc, which]), axis=0).tolist():
-                results[d][1].update(self.items[size][w])
+            if len(at):
+                for d, owner, start, place, length in zip(*[x.tolist() for x in self._matches(size, doc, at - begins[doc], which)]):
+                    match, best = (length, start, self.names[owner], place), results[d][2]
+                    results[d][1].add(match[2])
+                    if best is None or (-match[0], *match[1:]) < (-best[0], *best[1:]):
+                        results[d][2] = match
             hits.append(np.column_stack([doc, at - begins[doc], at - begins[doc] + size]))
         for d, start, end in sorted(np.concatenate(hits).tolist()):
             stretches = results[d][0]
@@ -119,12 +145,15 @@ def _shards(texts: pd.Series, shard_words: int):
     yield share
 
 
+_FOUND = "n_words long, hits array<int>, items array<string>, longest int, start int, item string, item_start int"
+
+
 def _search_column(block: BenchmarkBlock, shard_words: int):
-    @F.pandas_udf("n_words long, hits array<int>, items array<string>")
+    @F.pandas_udf(_FOUND)
     def search(texts: pd.Series) -> pd.DataFrame:
-        rows = [(len(words), hits, sorted(items)) for shard in _shards(texts, shard_words)
-                for words, (hits, items) in zip(shard, block.search(shard))]
-        return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+        rows = [(len(words), hits, sorted(items), *(match or (0, -1, None, -1))) for shard in _shards(texts, shard_words)
+                for words, (hits, items, match) in zip(shard, block.search(shard))]
+        return pd.DataFrame(rows, columns=[f.split()[0] for f in _FOUND.split(", ")])
 
     return search.asNondeterministic()
 
@@ -139,21 +168,23 @@ def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+_SUMMARY = ("n_words long, n_hit long, n_items long, items_sha256 string, longest_words int, longest_start int, "
+            "longest_item string, longest_item_start int")
+
+
 def _summary_column():
     """A column function that joins what the blocks of the benchmark found in each text."""
-    names = ["n_words", "n_hit", "n_items", "items_sha256", "longest_start", "longest_words"]
-
-    @F.pandas_udf("n_words long, n_hit long, n_items long, items_sha256 string, longest_start int, longest_words int")
+    @F.pandas_udf(_SUMMARY)
     def summarise(found: pd.Series) -> pd.DataFrame:
         rows = []
         for blocks in found:
             stretches = _merged([(int(b["hits"][i]), int(b["hits"][i + 1]))
                                  for b in blocks for i in range(0, len(b["hits"]), 2)])
             items = sorted({item for b in blocks for item in b["items"]})
-            start, end = max(stretches, key=lambda s: s[1] - s[0], default=(-1, -1))
+            match = min(((-b["longest"], b["start"], b["item"], b["item_start"]) for b in blocks if b["longest"]), default=(0, -1, None, -1))
             rows.append((blocks[0]["n_words"], sum(e - s for s, e in stretches), len(items),
-                         hashlib.sha256(",".join(items).encode()).hexdigest(), start, end - start))
-        return pd.DataFrame(rows, columns=names)
+                         hashlib.sha256(",".join(items).encode()).hexdigest(), -match[0], *match[1:]))
+        return pd.DataFrame(rows, columns=[f.split()[0] for f in _SUMMARY.split(", ")])
 
     return summarise.asNondeterministic()
 
@@ -166,20 +197,30 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, column: str, text
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. A word inside
     any occurrence of a window is a hit. The struct has ``n_words``, ``n_hit``, ``n_items`` (items with a
     window in the text), ``items_sha256`` (of their ids, sorted as strings and joined with commas), and the
-    longest stretch of hits by its first word and length. Null and empty texts have no words; items without
-    words or id match nothing. The driver and the tasks hold one block of about ``block_chars``
-    benchmark characters at a time.
+    longest verbatim match of at least a window with one item: ``longest_words``, and its first word in the text and
+    in ``longest_item``. Null and empty texts have no words; items without words or id match nothing.
+
+    The driver and the tasks hold one block of about ``block_chars`` benchmark characters at a time. What the blocks after the
+    first one find is stored, by a digest of the text, before the next is read.
     """
     use_small_batches()
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // block_chars) or 1
-    found = []
-    for number in range(blocks):
+
+    def search(number: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()
-        block = BenchmarkBlock([(r.item, r.text) for r in rows], window)
-        found.append(_search_column(block, shard_words)(F.col(text)))
-    return docs.withColumn(column, _summary_column()(F.array(*found)))
+        return _search_column(BenchmarkBlock([(r.item, r.text) for r in rows], window), shard_words)(F.col(text))
+
+    digest, key, more = (free_name(docs, name) for name in ("text_digest", "found_digest", "found_more"))
+    stored = [checkpointed(docs.select(F.md5(text).alias(key), search(number).alias(more)).where(F.size(f"{more}.hits") > 0)
+                           .dropDuplicates([key])) for number in range(1, blocks)]
+    if not stored:
+        return docs.withColumn(column, _summary_column()(F.array(search(0))))
+    others = reduce(DataFrame.union, stored).groupBy(key).agg(F.collect_list(more).alias(more))
+    joined = docs.withColumn(digest, F.md5(text)).join(others, F.col(digest) == F.col(key), "left")
+    every = F.concat(F.array(search(0)), F.coalesce(more, F.array().cast(f"array<struct<{_FOUND.replace(' ', ':').replace(',:', ',')}>>")))
+    return joined.withColumn(column, _summary_column()(every)).drop(digest, key, more)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",

@@ -35,10 +35,16 @@ _DIGITS = {word: str(i) for i, word in enumerate(
     "zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
 _BRACKETS = re.compile(r"\s*(?:\[\s*(at|dot)\s*\]|\(\s*(at|dot)\s*\)|\{\s*(at|dot)\s*\}|<\s*(at|dot)\s*>)\s*", re.I)
-_WORDS = re.compile(r"(?<=[A-Za-z0-9_%+-])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)+\b)|"
+_WORDS = re.compile(r"(?<=[A-Za-z0-9_%+-])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)+\b|(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}\b)|"
                     r"(?<=[A-Za-z0-9-])\s+dot\s+(?=[A-Za-z0-9-])", re.I)
+#: Words that stand before ``at`` and a web site more often than a name does.
+_NOT_NAMES = frozenset("all and are available be been buy check contact details directly download find found free "
+                       "get go help her here him hosted in info information is it join learn live look looked looking looks me "
+                       "meet more now off on online or order out page pages people project read register see shop sign site so "
+                       "sold store team that them these this those today up us visit was watch we website were work works you".split())
 #: Lower-case forms without which a text has no disguise of that sort; quick to search for.
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]")
+_AT_DOMAIN = re.compile(r"\sat\s+(?:[a-z0-9-]++\.)+[a-z]{2,}")
 _NUMBER_WORDS = re.compile(rf"(?:{'|'.join(_DIGITS)})[\x20-]+(?:{'|'.join(_DIGITS)})\b|plus\s")
 _SPELLED = re.compile(rf"\b(?:{'|'.join(_DIGITS)})(?:[\x20-]+(?:{'|'.join(_DIGITS)}))+\b|\bplus(?=\s+(?:{'|'.join(_DIGITS)}|[0-9])\b)",
                       re.I)
@@ -122,6 +128,10 @@ def _ascii_form(text: str) -> str:
 
 def _as_sign(m: re.Match) -> list[tuple[str, int, int]]:
     word = next((g for g in m.groups() if g), m[0].strip()) if m.re is _BRACKETS else m[0].strip()
+    if m.re is _WORDS and word.lower() == "at":
+        before = re.search(r"[a-z]+\Z", m.string[max(0, m.start() - 20):m.start()].lower())
+        if before and before[0] in _NOT_NAMES:
+            return [(m.string[i], i, i + 1) for i in range(*m.span())]
     return [("@" if word.lower() == "at" else ".", *m.span())]
 
 
@@ -138,7 +148,7 @@ def _disguised(text: str) -> Rewritten | None:
     lower = plain.lower()
     if _BRACKETED.search(lower):
         result.rewrite(_BRACKETS, _as_sign)
-    if "dot" in lower:
+    if "dot" in lower or _AT_DOMAIN.search(lower):
         result.rewrite(_WORDS, _as_sign)
     if _NUMBER_WORDS.search(lower):
         result.rewrite(_SPELLED, _as_digits)
@@ -147,7 +157,10 @@ def _disguised(text: str) -> Rewritten | None:
 
 
 def disguised_identifiers(text: str, plain: dict[str, list[tuple[int, int]]]) -> dict[str, list[tuple[int, int]]]:
-    """Identifiers that only the rewritten text shows, by kind: those that overlap none of ``plain``."""
+    """Identifiers that only the rewritten text shows, by kind.
+
+    They overlap none of ``plain``, or hold every one that they overlap and more: a partly disguised identifier.
+    """
     clear = _disguised(text)
     if clear is None:
         return {}
@@ -157,7 +170,8 @@ def disguised_identifiers(text: str, plain: dict[str, list[tuple[int, int]]]) ->
         for start, end in (clear.source(*s) for s in spans):
             while k < len(taken) and taken[k][1] <= start:
                 k += 1
-            if k == len(taken) or taken[k][0] >= end:
+            inside = [t for t in taken[k:k + end - start] if t[0] < end]
+            if all(start <= a and b <= end and (a, b) != (start, end) for a, b in inside):
                 found[kind].append((start, end))
     return found
 
@@ -189,10 +203,10 @@ def personal_data_report(docs: DataFrame, id: str = "doc_id", text: str = "text"
 
 
 def masked(text: str) -> str:
-    """The text with every identifier replaced by its kind in brackets."""
+    """The text with every identifier replaced by its kind in brackets; overlapping ones are replaced together."""
     out, at = [], 0
-    for start, end, kind in sorted((a, b, k) for k, a, b in identifiers(text)):
+    for start, end, kind in sorted(((a, b, k) for k, a, b in identifiers(text)), key=lambda s: (s[0], -s[1])):
         if start >= at:
             out += [text[at:start], f"[{kind}]"]
-            at = end
+        at = max(at, end)
     return "".join([*out, text[at:]])

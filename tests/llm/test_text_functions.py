@@ -70,6 +70,9 @@ def test_plain_identifiers_equal_regular_expressions():
     ("call plus one five five five one two three four five six seven", "call [phone]"),
     ("bоb@exаmple.com and ４１１１ 1111 1111 1111", "[email] and [card]"),
     ("we meet at noon dot. one two three", "we meet at noon dot. one two three"),
+    ("ask john dot smith@example.com", "ask [email]"),
+    ("ask jane at example.com, or bob@example dot com", "ask [email], or [email]"),
+    ("look at example dot com or at example.com", "look at example dot com or at example.com"),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, masked):
     assert pii.masked(text) == masked
@@ -93,7 +96,7 @@ def test_benchmark_search_finds_every_window():
         words = ["a", "B", "é", "c1", "D-d", "zz"][:rng.randint(1, 6)]
         items = [(str(i), " ".join(rng.choices(words, k=rng.randint(0, 7)))) for i in range(rng.randint(0, 5))]
         texts = [decontamination.words_of(" ".join(rng.choices([*words, "q"], k=rng.randint(0, 20)))) for _ in range(4)]
-        for text, (stretches, found) in zip(texts, decontamination.BenchmarkBlock(items, 3).search(texts)):
+        for text, (stretches, found, _) in zip(texts, decontamination.BenchmarkBlock(items, 3).search(texts)):
             hits, expected = set(), set()
             for item, value in items:
                 own = decontamination.words_of(value)
