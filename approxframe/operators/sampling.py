@@ -140,10 +140,7 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
             break
         n_blocks *= math.ceil(fullest / block_keys)
     blocked = collapse_copies(df, order_by).withColumn("_blk", block)
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(F.sum("_bc").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
+    offsets = _running_totals(totals)
     positioned = blocked.join(offsets.select("_blk", "_off"), "_blk")
     in_block = Window.partitionBy("_blk").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     positioned = positioned.withColumn("_end", F.col("_off") + F.sum("_c").over(in_block))
@@ -154,6 +151,17 @@ def systematic(df: DataFrame, step: int, order_by: str, block_keys: int = 1_000_
     return _with_weight(kept, F.lit(float(step)))
 
 
+def _running_totals(totals: DataFrame, blocks_per_group: int = 1000) -> DataFrame:
+    """``(_blk, _off)``: the rows before each block. Groups of blocks are summed first, so no task sums all blocks."""
+    before = (Window.unboundedPreceding, -1)
+    grouped = totals.withColumn("_grp", F.floor(F.col("_blk") / blocks_per_group))
+    groups = grouped.groupBy("_grp").agg(F.sum("_bc").alias("_gc"))
+    groups = groups.select("_grp", F.coalesce(F.sum("_gc").over(Window.orderBy("_grp").rowsBetween(*before)), F.lit(0)).alias("_start"))
+    within = F.sum("_bc").over(Window.partitionBy("_grp").orderBy("_blk").rowsBetween(*before))
+    return (grouped.withColumn("_off", F.coalesce(within, F.lit(0))).join(groups, "_grp")
+            .select("_blk", (F.col("_off") + F.col("_start")).alias("_off")))
+
+
 def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per distinct row, with ``_c``, the number of its exact copies.
 

@@ -21,13 +21,16 @@ ACTIVITY_LG_REGISTERS = 12
 def item_activity(spark: SparkSession, hits: DataFrame, store_dir: str) -> DataFrame:
     """Per source and day with an item: new items, and distinct items of the last 1, 7 and 30 days.
 
-    New items are counted exactly. The distinct counts are estimates that merge one stored sketch per day and source; a
-    day delivered again replaces its sketches.
+    New items are counted exactly, from the stored distinct items of each day, so days may arrive one by one, in any order. The
+    distinct counts are estimates that merge one stored sketch per day and source. A day delivered again replaces its items and
+    sketches.
     """
     items = hits.select(utc_day("seen_at").cast("date").alias("day"), "source", "item").where("item is not null")
     daily = sketches.native_distinct_sketch(items, "item", by=["day", "source"], lg_config_k=ACTIVITY_LG_REGISTERS)
-    path = f"{store_dir.rstrip('/')}/activity_daily"
-    replace_days(daily, hits.select(utc_day("seen_at").cast("date").alias("day")), path)
+    path, items_path = f"{store_dir.rstrip('/')}/activity_daily", f"{store_dir.rstrip('/')}/items_daily"
+    delivered = hits.select(utc_day("seen_at").cast("date").alias("day"))
+    replace_days(daily, delivered, path)
+    replace_days(items.distinct(), delivered, items_path)
     reach = stored_days(spark, path).select(
         "source", F.col("day").cast("date").alias("seen"), "sketch", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("age"))
 
@@ -37,7 +40,7 @@ def item_activity(spark: SparkSession, hits: DataFrame, store_dir: str) -> DataF
 
     activity = (reach.groupBy("source", F.date_add("seen", F.col("age")).alias("day"))
                 .agg(F.min("age").alias("latest"), active(1), active(7), active(30)).where("latest = 0"))
-    first = items.groupBy("source", "item").agg(F.min("day").alias("day"))
+    first = stored_days(spark, items_path).groupBy("source", "item").agg(F.min(F.col("day").cast("date")).alias("day"))
     new = first.groupBy(F.col("source").alias("s"), F.col("day").alias("d")).agg(F.count("*").alias("new_items"))
     joined = activity.join(new, F.col("source").eqNullSafe(F.col("s")) & (F.col("day") == F.col("d")), "left")
     return joined.select("source", "day", F.coalesce("new_items", F.lit(0)).alias("new_items"),
@@ -52,14 +55,14 @@ def item_sources(spark: SparkSession, hits: DataFrame, probes: DataFrame, store_
     """Each distinct probed item with every source that may have seen it and its estimated weight there.
 
     A membership filter and a frequency sketch per source are stored, and items are looked up in these alone. Filters
-    are sized for the source with the most distinct items.
+    are sized for the source with the most distinct items. Another run on the same store replaces them.
     """
     per_source = hits.groupBy("source").agg(F.approx_count_distinct("item").alias("n"))
     bits = 1 << (FILTER_BITS * (per_source.agg(F.max("n")).first()[0] or 1) + 1000).bit_length()
     shape = {"m": bits, "k": FILTER_HASHES}
     filters, counts = f"{store_dir}/filters", f"{store_dir}/frequencies"
-    sketches.bloom_build(hits, "item", by="source", **shape).write.parquet(filters)
-    sketches.cms_build(hits, "item", weight="weight", by="source").write.parquet(counts)
+    sketches.bloom_build(hits, "item", by="source", **shape).write.mode("overwrite").parquet(filters)
+    sketches.cms_build(hits, "item", weight="weight", by="source").write.mode("overwrite").parquet(counts)
     found = sketches.bloom_groups(probes, "item", spark.read.parquet(filters), by="source", **shape)
     return sketches.cms_lookup(found, "item", spark.read.parquet(counts), by="source").select("item", "source", "freq_est")
 

@@ -98,7 +98,7 @@ def _summary_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: i
     recent = latest_version(spark, state_path, batch_id + 1)
     as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(newest))
     summary = windows.histogram(recent, "event_ts", "stream_key", "weight", as_of, window_seconds, eps)
-    replace_table(summary, f"{base}/summary")
+    replace_table(summary, f"{base}/summary", batch_id)
 
 
 def window_summary(spark: SparkSession, events: DataFrame, store_dir: str, window_seconds: int = 3600,

@@ -40,7 +40,7 @@ def group_estimates(spark: SparkSession, readings: DataFrame, store_dir: str, ra
     base = store_dir.rstrip("/")
     est = sampled_category_estimates(readings, rate)
     schema = "category STRING, row_count_est DOUBLE, value_sum_est DOUBLE, value_avg_est DOUBLE"
-    run_available(est, lambda batch, _bid: replace_table(batch, f"{base}/estimates"), f"{base}/_checkpoint",
+    run_available(est, lambda batch, batch_id: replace_table(batch, f"{base}/estimates", batch_id), f"{base}/_checkpoint",
                   output_mode="complete", stop_after_batches=stop_after_batches)
     return read_current(spark, f"{base}/estimates", schema)
 

@@ -26,7 +26,7 @@ BLOOM_SCHEMA = "word INT, bits BIGINT, m INT, k INT, seed INT"
 def keep_current(spark: SparkSession, sketch_stream: DataFrame, table_dir: str, checkpoint_dir: str,
                  schema: str, stop_after_batches: int | None = None) -> DataFrame:
     """Run a streaming sketch aggregation; return the current sketch table."""
-    run_available(sketch_stream, lambda batch, _bid: replace_table(batch, table_dir), checkpoint_dir,
+    run_available(sketch_stream, lambda batch, batch_id: replace_table(batch, table_dir, batch_id), checkpoint_dir,
                   output_mode="complete", stop_after_batches=stop_after_batches)
     return read_current(spark, table_dir, schema)
 

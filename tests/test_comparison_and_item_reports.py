@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from approxframe.operators import sampling
 from approxframe.operators.comparison import compare, compare_samples
@@ -86,3 +87,20 @@ def test_item_sources_miss_no_pair_and_add_few(spark, tables):
     for source in {s for _, s in got}:
         true = sum(s == source for _, s, _ in pairs)
         assert sum(s == source for _, s in got) - true <= 5 + 0.02 * (asked - true)
+
+
+def test_new_items_when_days_arrive_one_by_one(spark, tables, tmp_path):
+    hits = spark.read.parquet(f"{tables}/item_hits.parquet")
+    whole = item_reports.item_activity(spark, hits, str(tmp_path / "whole")).collect()
+    day = F.dayofmonth("seen_at")
+    for part in (day > 20, day <= 10, day > 20, (day > 10) & (day <= 20)):
+        rows = item_reports.item_activity(spark, hits.where(part), str(tmp_path / "parts")).collect()
+    assert_same_rows([r[:3] for r in rows], [r[:3] for r in whole])
+
+
+def test_item_sources_can_run_again_on_their_store(spark, tmp_path):
+    # Made-up hits; the second run must not see those of the first.
+    hits = spark.createDataFrame([("a", "web", 2), ("b", "app", 1)], "item string, source string, weight long")
+    probes = hits.select("item")
+    for part, expected in ((hits, {("a", "web", 2), ("b", "app", 1)}), (hits.where("item = 'b'"), {("b", "app", 1)})):
+        assert {tuple(r) for r in item_reports.item_sources(spark, part, probes, str(tmp_path)).collect()} == expected

@@ -14,6 +14,7 @@ from approxframe.operators import sampling, sketches
 from approxframe.plans import item_sketches, landing, speedup
 from approxframe.session import work_dir
 from approxframe.sources import csv as csvsrc
+from approxframe.streaming import runner
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +123,45 @@ def test_lookups_per_group(spark):
     assert sketches.bloom_lookup(items, "item", bloom, by="half").where("might_contain").count() == 100
     assert sketches.bloom_lookup(items.withColumn("half", 1 - F.col("half")), "item", bloom, by="half").where("might_contain").count() < 20
     assert sketches.bloom_fill(bloom, by="half").count() == 2
+
+
+def test_loaded_files_are_not_opened_again(spark, monkeypatch):
+    folder, store = work_dir(spark, "landed {1}"), work_dir(spark, "store")
+    pattern, read, opened = r"/([^/]*)/[^/]*$", csvsrc.read_lines, []
+
+    def watched(spark, paths, name_pattern=None):
+        opened.append(len(paths))
+        return read(spark, paths, name_pattern)
+
+    monkeypatch.setattr(csvsrc, "read_lines", watched)
+    land(spark, folder, "a", ["category,value", "A,1"])
+    files = folder.replace("{", "\\{").replace("}", "\\}") + "/*/*.txt"
+    for _ in range(2):
+        assert landing.ingest_landed_files(spark, files, store, pattern).count() == 1
+    land(spark, folder, "b", ["category,value", "A,3", "B,1"])
+    assert landing.ingest_landed_files(spark, files, store, pattern).count() == 3
+    assert opened == [1, 1]
+
+
+def test_nulls_of_a_one_column_table_come_back(spark):
+    rows = [("x",), (None,), ("y",), ("",), (None,), (" ",)]
+    path = work_dir(spark, "one-column")
+    csvsrc.write_csv(spark.createDataFrame(rows, "a string"), path)
+    found = csvsrc.read_back_csv(spark, path, "a string").collect()
+    assert sorted(map(repr, found)) == sorted(repr(r) for r in spark.createDataFrame(rows, "a string").collect())
+
+
+def test_a_current_table_can_be_read_while_it_is_replaced(spark):
+    path = work_dir(spark, "current")
+    for batch_id in range(3):
+        before = runner.read_current(spark, path, "n long")
+        rows = before.unionByName(spark.range(1).selectExpr(f"{batch_id}L n"))
+        runner.replace_table(rows, path, batch_id)  # written from the table that it replaces
+        assert before.count() == batch_id
+    assert sorted(r.n for r in runner.read_current(spark, path, "n long").collect()) == [0, 1, 2]
+
+
+def test_positions_over_many_blocks(spark):
+    df = spark.range(30_000).selectExpr("id * 7 key")
+    kept = sampling.systematic(df, 10, "key", block_keys=10)
+    assert sorted(r.key for r in kept.collect()) == [(i - 1) * 7 for i in range(10, 30_001, 10)]
