@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from approxframe.llm.columns import checkpointed, use_small_batches
 from approxframe.llm.gram_filter import Packing, read_filter, summed, write_filter
+from approxframe.operators.top import top_rows
 
 _CHUNK = pa.schema([("chunk", pa.string()), ("lang", pa.string()), ("codes", pa.binary()),
                     ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
@@ -176,6 +177,5 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
                .join(vocabulary.select("id", "lang", "word"), "id").groupBy("gram", "a", "l", "r", "score")
                .agg(F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words")))
     phrases = spelled.select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "l", "r", "score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = phrases.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = top_rows(phrases, top, ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")], spread="phrase", rank="rank")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
