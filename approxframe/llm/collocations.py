@@ -38,6 +38,16 @@ class _Numbers(dict):
         return number
 
 
+def _packed_codes(codes: np.ndarray) -> bytes:
+    """Word numbers, compressed. Their first, second and further bytes stand together, since the further ones are mostly zero."""
+    return pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked_codes(data: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(pa.input_stream(data, compression="zstd").read(), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write ``(lang, text)`` rows as chunks of word numbers, with each chunk's words and their counts by language."""
     task, held, size, number = TaskContext.get().partitionId(), {}, 0, 0
@@ -47,7 +57,7 @@ def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, (numbers, texts) in held.items():
             codes = np.concatenate(texts)
             counts = np.bincount(codes, minlength=len(numbers))
-            rows.append({"chunk": f"{task}-{number}", "lang": lang, "codes": codes.tobytes(), "counts": counts[1:].tolist(),
+            rows.append({"chunk": f"{task}-{number}", "lang": lang, "codes": _packed_codes(codes), "counts": counts[1:].tolist(),
                          "words": [w.decode("utf-8", "replace") for w in numbers][1:]})
         return pa.RecordBatch.from_pylist(rows, _CHUNK)
 
@@ -99,7 +109,7 @@ def phrase_counts(chunks: DataFrame, vocabulary: DataFrame, total: int, least: i
         for batch in batches:
             for codes, pairs in zip(*batch.columns):
                 pairs = pairs.values.to_numpy()
-                codes = np.frombuffer(codes.as_buffer(), dtype=np.int32)
+                codes = _unpacked_codes(codes.as_buffer())
                 ids = np.zeros(int(codes.max(initial=0)) + 1, dtype=np.uint64)
                 ids[pairs >> 32] = (pairs & 0xFFFFFFFF).astype(np.uint64)
                 columns = list(zip(*count_phrases(codes, ids, list(packings.values()))))

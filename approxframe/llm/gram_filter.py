@@ -86,6 +86,12 @@ def _unpacked_bytes(data: memoryview, count: int, bits: int) -> np.ndarray:
     return wide.view("<u8").reshape(count).astype(np.uint64)
 
 
+def _moved_bits(packing: Packing, rest: int) -> int:
+    """How many first bits of the second half are stored with the remainder, so that the others fill whole bytes."""
+    odd = packing.low_bits % 8
+    return odd if rest + odd <= 64 else 0
+
+
 def write_filter(packing: Packing, high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> bytes:
     """One shard's sorted entries as a filter.
 
@@ -99,10 +105,15 @@ def write_filter(packing: Packing, high: np.ndarray, low: np.ndarray, counts: np
     quotients = (own >> np.uint64(rest)).astype(np.int64) if rest < 64 else np.zeros(len(high), dtype=np.int64)
     runs = np.zeros(len(high) + (1 << quotient_bits), dtype=bool)
     runs[quotients + np.arange(len(high))] = True
+    own &= np.uint64((1 << rest) - 1)
+    moved = _moved_bits(packing, rest)
+    kept = packing.low_bits - moved
+    if moved:
+        own, low = (own << np.uint64(moved)) | (low >> np.uint64(kept)), low & np.uint64((1 << kept) - 1)
     large = counts[counts > 254]
     return b"".join([
         np.array([len(high), quotient_bits], dtype="<u4").tobytes(), np.packbits(runs).tobytes(),
-        _packed_bytes(own & np.uint64((1 << rest) - 1), rest), _packed_bytes(low, packing.low_bits),
+        _packed_bytes(own, rest + moved), _packed_bytes(low, kept),
         np.minimum(counts, 255).astype(np.uint8).tobytes(), large.astype("<i8").tobytes()])
 
 
@@ -115,10 +126,14 @@ def read_filter(packing: Packing, shard: int, data: bytes) -> tuple[np.ndarray,
     runs = np.unpackbits(np.frombuffer(view, dtype=np.uint8, count=-(-size // 8), offset=at), count=size)
     at += -(-size // 8)
     quotients = (np.flatnonzero(runs) - np.arange(count)).astype(np.uint64)
-    own = _unpacked_bytes(view[at:], count, rest)
-    at += count * -(-rest // 8)
-    low = _unpacked_bytes(view[at:], count, packing.low_bits)
-    at += count * -(-packing.low_bits // 8)
+    moved = _moved_bits(packing, rest)
+    kept = packing.low_bits - moved
+    own = _unpacked_bytes(view[at:], count, rest + moved)
+    at += count * -(-(rest + moved) // 8)
+    low = _unpacked_bytes(view[at:], count, kept)
+    at += count * -(-kept // 8)
+    if moved:
+        own, low = own >> np.uint64(moved), low | ((own & np.uint64((1 << moved) - 1)) << np.uint64(kept))
     counts = np.frombuffer(view, dtype=np.uint8, count=count, offset=at).astype(np.int64)
     counts[counts == 255] = np.frombuffer(view, dtype="<i8", offset=at + count)
     prefix = np.uint64(shard << (packing.high_bits - packing.shard_bits))
