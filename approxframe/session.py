csv_ingest_job: list landed files with a task per core

Symptom: Loading many small CSV files took more CPU time for starting tasks than for reading and parsing lines.
Evidence: With 897 files, a load and its rerun started 2,694 listing tasks, one per path; they took 40.3 of 86.1 CPU seconds.
Fix: Readers of landed files let Spark list many paths in one task, with as many tasks as there are cores. The session's setting is restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 546 s, shuffle 0.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3413 -> 2517 s, shuffle 2.08 -> 2.06 GB, spill 0.05 -> 0.43 GB, read 0.76 -> 0.76 GB, longest task 190 -> 124 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 6558 -> 5616 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,10 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+LISTING_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def local_session(app_name: str = "approxframe", cores: int | None = None,
@@ -80,3 +83,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shared_listing(spark: SparkSession) -> Iterator[None]:
+    """Let readers made in this block list many paths with one task per core.
+
+    Spark starts a task for every path, up to 10,000, and starting a task costs far more than listing a file.
+    """
+    before = spark.conf.get(LISTING_KEY)
+    spark.conf.set(LISTING_KEY, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_KEY, before)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from approxframe.operators import sampling, sketches
 from approxframe.plans import item_sketches, landing, speedup
-from approxframe.session import work_dir
+from approxframe.session import LISTING_KEY, work_dir
 from approxframe.sources import csv as csvsrc
 from approxframe.streaming import runner
 
@@ -165,3 +165,18 @@ def test_positions_over_many_blocks(spark):
     df = spark.range(30_000).selectExpr("id * 7 key")
     kept = sampling.systematic(df, 10, "key", block_keys=10)
     assert sorted(r.key for r in kept.collect()) == [(i - 1) * 7 for i in range(10, 30_001, 10)]
+
+
+def test_many_files_are_listed_by_a_task_per_core(spark):
+    folder, sc = work_dir(spark, "landed"), spark.sparkContext
+    files = sc.defaultParallelism + 40
+    spark.range(files).selectExpr("concat('A,', id)").coalesce(1).write.option("maxRecordsPerFile", 1).text(folder)
+    before, tracker = spark.conf.get(LISTING_KEY), sc.statusTracker()
+    sc.setJobGroup(folder, "files listed and read")
+    try:
+        found, lines = csvsrc.landed_files(spark, f"{folder}/*.txt"), csvsrc.read_lines(spark, f"{folder}/*.txt")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 3 and max(s.numTasks for s in stages) <= sc.defaultParallelism
+    assert found.count() == lines.count() == files and spark.conf.get(LISTING_KEY) == before
