@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from approxframe.functions.numbers import leading_number
 from approxframe.operators import sampling, sketches
 from approxframe.plans import item_sketches, landing, speedup
 from approxframe.session import LISTING_KEY, work_dir
@@ -180,3 +181,25 @@ def test_many_files_are_listed_by_a_task_per_core(spark):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds]
     assert len(stages) == 3 and max(s.numTasks for s in stages) <= sc.defaultParallelism
     assert found.count() == lines.count() == files and spark.conf.get(LISTING_KEY) == before
+
+
+def _uses(df, expression):
+    return df._jdf.queryExecution().optimizedPlan().toString().count(expression)
+
+
+def test_numbers_and_file_names_are_not_read_again_and_again(spark):
+    cells = spark.createDataFrame([("a,1",)], "line string")
+    assert _uses(landing.parse_lines(cells), "regexp_extract") == _uses(cells.select(leading_number("line").alias("value")), "regexp_extract")
+    raw = spark.range(1).selectExpr("'/in/a.txt' || id path", "0L _blk", "now() arrived_at", "id _mid", "'A,1' line").checkpoint()
+    plan = csvsrc.number_lines(raw, "([^/]*)$")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan[:plan.index("Join")]  # taken from the small table of splits
+
+
+def test_odd_lines_are_loaded_or_have_a_reason(spark):
+    folder, store = work_dir(spark, "landed"), work_dir(spark, "store")
+    land(spark, folder, "a", ["category,value", " A\t, 12abc,x", "", ",1", "A", "B, ", "B,x", "B,1e999", "A,.5", "A,.5"])
+    loaded = landing.ingest_landed_files(spark, f"{folder}/*/*.txt", store)
+    assert sorted(tuple(r)[1:] for r in loaded.collect()) == [(2, "A", "12abc", 12.0), (9, "A", ".5", 0.5), (10, "A", ".5", 0.5)]
+    assert sorted((r.line_no, r.reason) for r in landing.quarantine_table(spark, store).collect()) == [
+        (4, "empty category"), (5, "missing value field"), (6, "empty value"), (7, "value has no readable number"),
+        (8, "value has no readable number")]
