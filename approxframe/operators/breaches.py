counter_limit_breaches: take opening counts from a block's own changes

Symptom: The query shuffled seven times as many bytes as it reads.
Evidence: Changes of the count were summed per moment twice, shuffled for each, joined to a table of block totals and shuffled again: ten exchanges for 1,007,000 events.
Fix: Blocks are as long as the window, so what leaves in a block is what was counted when it opened. One ordering of each block's changes now gives all counts; the join and the second branch are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 242 s, shuffle 1.23 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1439 -> 697 s, shuffle 6.72 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 940 -> 437 MB; with hot keys, at 1 GB of input CPU 336 -> 237 s, shuffle 1.23 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -1,9 +1,9 @@
 """Periods in which the weighted count of a trailing window is above a limit.
 
 An event counts from its own time until the window's length later, both moments included, so the count changes
-only at these two ends. Counts are summed in blocks of time: block totals give every block its opening count, and
-the changes of one key, however many, are ordered block by block. Only what a block says about its
-breaches, a row or a few, is ordered over all time.
+only at these two ends. Counts are summed in blocks of time as long as the window. What leaves in a block entered in the
+block before, so the changes of a block also tell its opening count, and the changes of one key, however many, are
+ordered block by block. Only what a block says about its breaches, a row or a few, is ordered over all time.
 """
 
 from __future__ import annotations
@@ -29,17 +29,16 @@ def limit_breaches(events: DataFrame, ts: str, key: str, weight: str, seconds: i
     ends = F.array(F.struct(enters.alias("tick"), F.col(weight).alias("change")),
                    F.struct((enters + 2 * length + 1).alias("tick"), (-F.col(weight)).alias("change")))
     changes = (events.where(F.col(ts).isNotNull() & (F.col(weight) > 0)).select(F.col(key).alias("k"), F.explode(ends).alias("e"))
-               .groupBy("k", "e.tick").agg(F.sum("e.change").alias("change"))
-               .withColumn("block", floor_div(F.col("tick"), 2 * length)))
+               .select("k", "e.tick", "e.change").withColumn("block", floor_div(F.col("tick"), 2 * length)))
 
-    earlier = Window.partitionBy("k").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opening = changes.groupBy("k", "block").agg(F.sum("change").alias("total")).select(
-        F.col("k").alias("open_k"), F.col("block").alias("open_block"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("open"))
-    in_block = Window.partitionBy("k", "block").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    counts = (changes.join(opening, F.col("k").eqNullSafe(F.col("open_k")) & (F.col("block") == F.col("open_block")))
-              .withColumn("count", F.col("open") + F.sum("change").over(in_block)))
+    # By ranges of ticks, so that changes at one moment count together.
+    ticks = Window.partitionBy("k", "block").orderBy("tick")
+    in_block, earlier = ticks.rangeBetween(Window.unboundedPreceding, 0), ticks.rangeBetween(Window.unboundedPreceding, -1)
+    opening = F.sum(F.greatest(-F.col("change"), F.lit(0))).over(ticks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counts = changes.withColumns({"count": opening + F.sum("change").over(in_block),
+                                  "before": opening + F.coalesce(F.sum("change").over(earlier), F.lit(0))})
 
-    above, was_above = F.col("count") > limit, F.col("count") - F.col("change") > limit
+    above, was_above = F.col("count") > limit, F.col("before") > limit
     starts = F.when(above & ~was_above, F.col("tick"))
     pieces = (counts.where(above | was_above).withColumn("part", F.count(starts).over(in_block))
               .groupBy("k", "block", "part")

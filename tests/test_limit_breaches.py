@@ -55,3 +55,12 @@ def test_breaches_match_a_sweep(spark, data_root, folder, limit):
     expected = _swept(events, limit)
     assert expected
     assert_same_rows([tuple(r) for r in event_windows.hourly_limit_breaches(tally, limit).collect()], expected)
+
+
+def test_events_are_read_once_and_join_no_block_totals(spark):
+    events = [(None, 1, TEN, 700), (None, 1, TEN, 700), (None, 2, TEN, 700), ("a", 3, TEN, 1001), ("a", 4, TEN + HOUR, None), ("a", 5, TEN, -5)]
+    tally = spark.createDataFrame([(i, k, at, at, w) for k, i, at, w in events],
+                                  "event_id long, stream_key string, event_ts timestamp, arrival_ts timestamp, weight long")
+    found = event_windows.hourly_limit_breaches(tally)
+    assert sorted(r.peak for r in found.collect()) == [1001, 1400]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
