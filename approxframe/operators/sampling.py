stream_reservoir: read each micro-batch twice instead of four times

Symptom: The stream read every landed row four times and shuffled all rows twice to keep 100 per category.
Evidence: Each micro-batch was read for a histogram, for rows below each category's cut, for rows at the cut and for row counts; both row reads were shuffled to join a table of 18 cuts.
Fix: The sampler reads rows up to the cut once and checkpoints them if they are at most a quarter of all; cuts of up to 10,000 strata are broadcast. Rows seen come from the sampler's stratum sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 574 s, shuffle 3.57 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.06 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3147 -> 2080 s, shuffle 21.44 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 19.75 -> 12.55 GB, longest task 119 -> 108 s, peak JVM execution memory of a task 3020 -> 3020 MB; with hot keys, at 1 GB of input CPU 800 -> 544 s, shuffle 3.54 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.05 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -35,6 +35,9 @@ _LEVEL_DIGITS = 3
 _HEX_DIGITS = U_BITS // 4
 CANDIDATE_ROWS = 2_000_000
 
+# Cuts of up to so many strata, about a megabyte, go to every task; rows then stay where they are read.
+BROADCAST_STRATA = 10_000
+
 
 def check_rate(rate: float) -> float:
     rate = float(rate)
@@ -203,6 +206,8 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
     stratum's cut bucket. Rows below the cut are kept by a narrow filter; only
     the cut bucket's rows are ranked. While a cut bucket holds more than
     ``candidate_rows`` rows, the search refines it with the next 3 digits.
+    When the rows up to the cuts are at most a quarter of all, they are
+    checkpointed, so the input is read twice: for the histogram and for them.
     Exact copies are ranked as one (key, count) entry and replicated at the
     end, so a hot group of copies never lands in one task.
     """
@@ -233,19 +238,21 @@ def smallest_per_stratum(df: DataFrame, by, key: str, seed: int, size: int | Non
         hist = hist.withColumn("_keep", _exact_ceil(rate))
     hist = hist.withColumn("_need", F.col("_keep"))
     cuts = _find_cut(hist, strata_keys, extra=["_size", "_keep"])
-    cuts = cuts.checkpoint(eager=True)
+    cuts, found = _kept_cuts(cuts)
 
     # Refine every stratum's cut bucket while one is still too large for one task.
-    while digits < _HEX_DIGITS and (cuts.agg(F.max("_in_cut")).first()[0] or 0) > candidate_rows:
+    while digits < _HEX_DIGITS and (found["fullest"] or 0) > candidate_rows:
         finer = min(_HEX_DIGITS, digits + _LEVEL_DIGITS)
         cand = _attach(work, cuts, strata_keys).where(prefix(digits) == F.col("_cut"))
         hist = (cand.withColumn("_b", prefix(finer))
                 .groupBy(*strata_keys, "_b", "_size", "_keep", "_base").agg(F.count(F.lit(1)).alias("_cnt"))
                 .withColumn("_need", F.col("_keep") - F.col("_base")))
-        cuts = _find_cut(hist, strata_keys, extra=["_size", "_keep"], base_col="_base").checkpoint(eager=True)
+        cuts, found = _kept_cuts(_find_cut(hist, strata_keys, extra=["_size", "_keep"], base_col="_base"))
         digits = finer
 
-    rows = _attach(work, cuts, strata_keys)
+    rows = _attach(work, cuts, strata_keys).where(prefix(digits) <= F.col("_cut"))
+    if found["near"] is not None and 4 * found["near"] <= found["rows"]:
+        rows = rows.checkpoint(eager=True)
     below = rows.where(prefix(digits) < F.col("_cut")).select(*cols, "_size", "_keep")
     cand = rows.where(prefix(digits) == F.col("_cut"))
     # exact copies collapse to one entry with their count
@@ -286,6 +293,14 @@ def _find_cut(hist: DataFrame, strata_keys: list[str], extra: list[str], base_co
     return cuts
 
 
+def _kept_cuts(cuts: DataFrame) -> tuple[DataFrame, Row]:
+    """The cuts, checkpointed, and their totals: ``fullest`` cut bucket, rows up to the cuts (``near``) and all ``rows``."""
+    cuts = cuts.checkpoint(eager=True)
+    found = cuts.agg(F.count(F.lit(1)).alias("strata"), F.max("_in_cut").alias("fullest"),
+                     F.sum(F.col("_base") + F.col("_in_cut")).alias("near"), F.sum("_size").alias("rows")).first()
+    return F.broadcast(cuts) if found["strata"] <= BROADCAST_STRATA else cuts, found
+
+
 def _attach(work: DataFrame, cuts: DataFrame, strata_keys: list[str]) -> DataFrame:
     """Join each row to its stratum's cut, null-safely on the stratum keys.
 

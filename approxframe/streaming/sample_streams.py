@@ -49,20 +49,15 @@ def _merge_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_i
                  size: int, seed: int) -> None:
     cols = batch.columns
     previous = latest_version(spark, state_path, batch_id)
-    counts = batch.groupBy(by).agg(F.count(F.lit(1)).alias("_new"))
-    if previous is None:
-        candidates = batch
-        seen = counts.select(by, F.col("_new").alias(SEEN))
-    else:
-        candidates = previous.select(*cols).unionByName(batch)
-        old = previous.groupBy(by).agg(F.max(SEEN).alias("_old"))
-        on = null_safe_on(old, counts, [by])
-        seen = old.join(counts, on, "full").select(
-            F.coalesce(old[by], counts[by]).alias(by),
-            (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).cast("long").alias(SEEN))
-    kept = sampling.smallest_per_stratum(candidates, by, key, seed, size=size).select(*cols)
-    seen = seen.withColumnRenamed(by, "_stratum")
-    version = kept.join(seen, kept[by].eqNullSafe(F.col("_stratum"))).drop("_stratum")
+    candidates = batch if previous is None else previous.select(*cols).unionByName(batch)
+    kept = sampling.smallest_per_stratum(candidates, by, key, seed, size=size)
+    seen = F.col("_size")
+    if previous is not None:
+        # Earlier rows outside the sample are no candidates any more, but were seen.
+        passed = previous.groupBy(F.col(by).alias(by)).agg((F.max(SEEN) - F.count(F.lit(1))).alias("_passed"))
+        kept = kept.join(passed, null_safe_on(kept, passed, [by]), "left").drop(passed[by])
+        seen = seen + F.coalesce("_passed", F.lit(0))
+    version = kept.select(*cols, seen.cast("long").alias(SEEN))
     write_version(version, state_path, batch_id)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from approxframe.operators import sampling
+from approxframe.session import work_dir
 
 
 def u(key, seed=42):
@@ -114,3 +115,14 @@ def test_systematic_narrows_blocks_for_crowded_keys(spark):
     got = Counter(r.k for r in sampling.systematic(df, 7, "k", block_keys=200).collect())
     ordered = sorted(keys)
     assert got == Counter(ordered[i - 1] for i in range(7, len(ordered) + 1, 7))
+
+
+def test_the_input_is_not_read_again_for_a_small_sample(spark):
+    path = work_dir(spark, "rows")
+    rows = spark.range(3000).selectExpr("nullif(id, 7) k", "nullif(id % 3, 0) s")
+    rows.union(rows.limit(90)).write.parquet(path)
+    table = spark.read.parquet(path)
+    for size, read in ((5, False), (5000, True)):
+        kept = sampling.smallest_per_stratum(table, "s", "k", 42, size=size)
+        assert ("parquet" in kept._jdf.queryExecution().optimizedPlan().toString()) == read
+        assert {r.s: r.n for r in kept.groupBy("s").agg(F.count("*").alias("n")).collect()} == {s: min(size, 1030) for s in (None, 1, 2)}
